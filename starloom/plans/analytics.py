@@ -441,3 +441,19 @@ def sales_rollup_country_category(fact: DataFrame, customers: DataFrame,
              .otherwise("total"))
     return agg.select(level.alias("level"), "country", "category", "total_sales",
                       "total_orders")
+
+
+def shipping_delays(sales: DataFrame) -> DataFrame:
+    """Monthly shipping performance of cleansed lines with an order date:
+    lines, shipped lines, mean days to ship (negative gaps included),
+    lines shipped after their due date and lines shipped before ordering."""
+    o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
+    shipped = s.isNotNull()
+    return (sales.where(o.isNotNull())
+            .groupBy(C.month_start(o).alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(shipped).alias("shipped_lines"),
+                 F.avg(F.when(shipped, F.datediff(s, o))).cast("double").alias("avg_ship_days"),
+                 F.count_if(shipped & d.isNotNull() & (s > d)).alias("late_lines"),
+                 F.count_if(shipped & (s < o)).alias("early_anomalies"))
+            .orderBy("month"))

@@ -1,0 +1,8 @@
+"""Independent DuckDB statements for the queries whose result SQL can
+state, keyed by query name (filled in as statements are written)."""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}
