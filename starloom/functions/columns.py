@@ -134,6 +134,14 @@ def round_half_away_ratio(num: ColumnLike, den: ColumnLike, places: int) -> Colu
     return (scaled / F.lit(scale)).cast(T.DecimalType(38, places))
 
 
+def exact_mean(total: ColumnLike, count: ColumnLike, scale: int) -> Column:
+    """``total / count`` rounded half away from zero to ``scale`` places,
+    exactly, for a decimal ``total`` with at most ``scale`` decimals."""
+    units = (col(total) * F.lit(10 ** scale)).cast(T.DecimalType(38, 0))
+    whole = round_half_away_ratio(units, count, 0)
+    return (whole / F.lit(10 ** scale)).cast(T.DecimalType(38, scale))
+
+
 def strip_trailing_zeros(c: ColumnLike) -> Column:
     """Decimal text without trailing zeros or a trailing point."""
     return F.regexp_replace(col(c).cast("string"), r"\.?0+$", "")

@@ -68,7 +68,8 @@ def cumulative_sales(fact: DataFrame) -> DataFrame:
     return (monthly
             .withColumn("running_total_sales", F.sum("total_sales").over(w).cast("long"))
             .withColumn("moving_avg_sales",
-                        F.round(F.avg("_avg_price").over(w), 6).cast(T.DecimalType(38, 6)))
+                        C.exact_mean(F.sum("_avg_price").over(w),
+                                     F.count("_avg_price").over(w), 6))
             .select("order_date", "total_sales", "running_total_sales", "moving_avg_sales")
             .orderBy("order_date"))
 
