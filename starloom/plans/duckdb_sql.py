@@ -10,6 +10,7 @@ with integer arithmetic so both sides round the same way.
 from __future__ import annotations
 
 from starloom.plans.silver_sql import with_star
+from starloom.sources.feeds import FEED_SCHEMAS, REQUIRED_COLUMNS, SHORT_COLUMNS
 
 AS_OF = "2026-01-01"
 
@@ -472,6 +473,141 @@ WHERE NOT EXISTS (SELECT 1 FROM clean_customers c
                   WHERE upper(rtrim(c.cst_key)) = upper(rtrim(e.cid)))
 GROUP BY 1, 2"""
 
+SALES_AMOUNT_MISMATCHES_SQL = """
+SELECT order_number, product_number, issue, sales, quantity, price FROM (
+  SELECT sls_ord_num AS order_number, sls_prd_key AS product_number,
+         unnest([CASE WHEN sls_sales IS NULL THEN 'amount_missing' END,
+                 CASE WHEN sls_sales <= 0 THEN 'amount_not_positive' END,
+                 CASE WHEN sls_sales <> sls_quantity * sls_price THEN 'amount_mismatch' END,
+                 CASE WHEN sls_price IS NULL THEN 'price_missing' END,
+                 CASE WHEN sls_price <= 0 THEN 'price_not_positive' END]) AS issue,
+         sls_sales AS sales, sls_quantity AS quantity, sls_price AS price
+  FROM crm_sales_details) x
+WHERE issue IS NOT NULL"""
+
+ORDER_DATE_SEQUENCE_VIOLATIONS_SQL = """
+SELECT 'order_after_ship' AS check_name,
+       count(*) FILTER (WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL)::BIGINT
+         AS checked,
+       count(*) FILTER (WHERE sls_order_dt > sls_ship_dt)::BIGINT AS violations
+FROM clean_sales
+UNION ALL
+SELECT 'order_after_due',
+       count(*) FILTER (WHERE sls_order_dt IS NOT NULL AND sls_due_dt IS NOT NULL)::BIGINT,
+       count(*) FILTER (WHERE sls_order_dt > sls_due_dt)::BIGINT
+FROM clean_sales
+UNION ALL
+SELECT 'ship_after_due',
+       count(*) FILTER (WHERE sls_ship_dt IS NOT NULL AND sls_due_dt IS NOT NULL)::BIGINT,
+       count(*) FILTER (WHERE sls_ship_dt > sls_due_dt)::BIGINT
+FROM clean_sales"""
+
+PRODUCT_VERSION_CHECKS_SQL = """
+SELECT * FROM (
+  SELECT prd_key, count(*)::BIGINT AS versions,
+         count(*) FILTER (WHERE prd_end_dt < prd_start_dt)::BIGINT AS bad_delivered_end,
+         count(*) FILTER (WHERE prd_start_dt IS NULL)::BIGINT AS null_starts,
+         count(*) FILTER (WHERE prd_start_dt IS NOT NULL AND (
+             SELECT count(*) FROM crm_prd_info o
+             WHERE o.prd_key IS NOT DISTINCT FROM r.prd_key
+               AND o.prd_start_dt = r.prd_start_dt) >= 2)::BIGINT AS tied_starts
+  FROM crm_prd_info r GROUP BY 1) k
+WHERE bad_delivered_end > 0 OR null_starts > 0 OR tied_starts > 0"""
+
+DUPLICATE_CUSTOMER_RECORDS_SQL = """
+WITH d AS (SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+                  cst_create_date, count(*) AS n
+           FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY ALL),
+     k AS (SELECT cst_id, sum(n)::BIGINT AS records, count(*)::BIGINT AS distinct_records,
+                  max(cst_create_date) AS latest_create_date
+           FROM d GROUP BY 1)
+SELECT k.cst_id, k.records, k.distinct_records, k.latest_create_date,
+       (SELECT count(*) FROM d WHERE d.cst_id = k.cst_id
+          AND d.cst_create_date IS NOT DISTINCT FROM k.latest_create_date) >= 2 AS tied_latest
+FROM k WHERE k.records >= 2"""
+
+CHECK_SILVER_SQL = """
+WITH closed AS (
+  SELECT prd_key, (lead(prd_start_dt) OVER (PARTITION BY prd_key
+                   ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)) AS nxt
+  FROM crm_prd_info),
+checks AS (
+  SELECT 'customer_id_unique' AS check_name,
+         (SELECT count(*) FROM (SELECT cst_id FROM clean_customers GROUP BY 1
+                                HAVING count(*) > 1) x) AS failures
+  UNION ALL SELECT 'names_trimmed', (SELECT count(*) FROM clean_customers
+      WHERE cst_firstname LIKE ' %' OR cst_firstname LIKE '% '
+         OR cst_lastname LIKE ' %' OR cst_lastname LIKE '% ')
+  UNION ALL SELECT 'codes_standard', (SELECT count(*) FROM clean_customers
+      WHERE NOT coalesce(cst_marital_status IN ('Single', 'Married', 'Unknown'), FALSE)
+         OR NOT coalesce(cst_gndr IN ('Male', 'Female', 'Unknown'), FALSE))
+  UNION ALL SELECT 'cost_nonnegative', (SELECT count(*) FROM clean_products WHERE prd_cost < 0)
+  UNION ALL SELECT 'one_open_version', (SELECT count(*) FROM (
+      SELECT prd_key FROM closed GROUP BY 1 HAVING count(*) FILTER (WHERE nxt IS NULL) <> 1) y)
+  UNION ALL SELECT 'amount_consistent', (SELECT count(*) FROM clean_sales
+      WHERE sls_sales <> sls_quantity * sls_price)
+  UNION ALL SELECT 'order_before_ship', (SELECT count(*) FROM clean_sales
+      WHERE sls_order_dt > sls_ship_dt)
+  UNION ALL SELECT 'birthdate_plausible', (SELECT count(*) FROM clean_demographics
+      WHERE bdate < DATE '1924-01-01' OR bdate > DATE '{AS_OF}'))
+SELECT check_name, failures::BIGINT AS failures, failures = 0 AS passed FROM checks"""
+
+
+def _validate_feeds_sql() -> str:
+    parts = []
+    for feed, schema in FEED_SCHEMAS.items():
+        for col in REQUIRED_COLUMNS.get(feed, ()):
+            parts.append(f"SELECT '{feed}' AS feed, '{col}' AS column_name, "
+                         f"'required' AS rule, count(*) FILTER (WHERE {col} IS NULL)::BIGINT "
+                         f"AS violations FROM {feed}")
+        for f in schema.fields:
+            if f.dataType.typeName() == "string":
+                limit = SHORT_COLUMNS.get(f.name, 50)
+                parts.append(f"SELECT '{feed}' AS feed, '{f.name}' AS column_name, "
+                             f"'max_length' AS rule, "
+                             f"count(*) FILTER (WHERE length({f.name}) > {limit})::BIGINT "
+                             f"AS violations FROM {feed}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _profile_feeds_sql() -> str:
+    parts = []
+    for feed, schema in FEED_SCHEMAS.items():
+        for f in schema.fields:
+            c = f.name
+            if f.dataType.typeName() == "string":
+                extra = (f"min(length({c}))::INTEGER, max(length({c}))::INTEGER, "
+                         f"count(*) FILTER (WHERE {c} LIKE ' %' OR {c} LIKE '% ')::BIGINT")
+            else:
+                extra = "NULL::INTEGER, NULL::INTEGER, NULL::BIGINT"
+            parts.append(
+                f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*)::BIGINT AS row_count, "
+                f"(count(*) - count({c}))::BIGINT AS null_count, "
+                f"count(DISTINCT {c})::BIGINT AS distinct_count, {extra} FROM {feed}")
+    first = parts[0].replace("NULL::INTEGER, NULL::INTEGER, NULL::BIGINT",
+                             "NULL::INTEGER AS min_length, NULL::INTEGER AS max_length, "
+                             "NULL::BIGINT AS padded_count")
+    return "\nUNION ALL\n".join([first] + parts[1:])
+
+
+VALIDATE_FEEDS_SQL = _validate_feeds_sql()
+PROFILE_FEEDS_SQL = _profile_feeds_sql()
+
+PRODUCT_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM clean_sales),
+     per AS (SELECT p, count(*) AS n FROM b GROUP BY 1),
+     total AS (SELECT count(DISTINCT o) AS n FROM b)
+SELECT a.p AS product_a, c.p AS product_b, count(*)::BIGINT AS orders,
+       count(*)::DOUBLE * (SELECT n FROM total) / (pa.n::DOUBLE * pc.n::DOUBLE) AS lift
+FROM b a JOIN b c ON a.o = c.o AND a.p < c.p
+JOIN per pa ON pa.p = a.p JOIN per pc ON pc.p = c.p
+GROUP BY a.p, c.p, pa.n, pc.n HAVING count(*) >= 10"""
+
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT sls_prd_key AS product_number, count(*)::BIGINT AS approx_lines
+FROM crm_sales_details GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)"""
+
 # Queries over the star: name -> statement tail.
 _STAR_QUERIES = {
     "clean_customers": "SELECT * FROM clean_customers",
@@ -528,12 +664,21 @@ _STAR_QUERIES = {
     "customer_rfm": CUSTOMER_RFM_SQL,
     "orphan_sales": ORPHAN_SALES_SQL,
     "unmatched_erp_customers": UNMATCHED_ERP_CUSTOMERS_SQL,
+    "order_date_sequence_violations": ORDER_DATE_SEQUENCE_VIOLATIONS_SQL,
+    "check_silver": CHECK_SILVER_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
 }
 
 # Raw-table queries that need no CTEs.
 _RAW_QUERIES = {
     "invalid_order_dates": INVALID_ORDER_DATES_SQL,
     "duplicate_sales_lines": DUPLICATE_SALES_LINES_SQL,
+    "sales_amount_mismatches": SALES_AMOUNT_MISMATCHES_SQL,
+    "product_version_checks": PRODUCT_VERSION_CHECKS_SQL,
+    "duplicate_customer_records": DUPLICATE_CUSTOMER_RECORDS_SQL,
+    "validate_feeds": VALIDATE_FEEDS_SQL,
+    "profile_feeds": PROFILE_FEEDS_SQL,
+    "approx_top_products": APPROX_TOP_PRODUCTS_SQL,
 }
 
 _NEEDS_MONTHLY = {"rolling_three_month_sales": ROLLING_THREE_MONTH_SALES_SQL,
