@@ -369,10 +369,8 @@ def pareto_products(fact: DataFrame, share: float = 0.8) -> DataFrame:
                .where(F.col("total_revenue").isNotNull()))
     ranked, _ = global_row_number(per_key, [desc("total_revenue"), asc("product_key")],
                                   "revenue_rank", running_sum=("total_revenue", "_cum"))
-    # The grand total is one number; a global aggregate broadcast as a
-    # one-row table keeps the join tiny.
-    total = per_key.agg(F.sum("total_revenue").alias("_total")).withColumn("_one", F.lit(1))
-    out = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "left")
+    # The grand total is one number: a scalar subquery, evaluated once.
+    out = ranked.withColumn("_total", per_key.agg(F.sum("total_revenue")).scalar())
     cum_share = C.ratio("_cum", "_total")
     prev_share = C.ratio(F.col("_cum") - F.col("total_revenue"), F.col("_total"))
     return out.select("product_key", "total_revenue",

@@ -50,9 +50,9 @@ def approx_top_products(raw_sales: DataFrame, min_share: float = 0.01) -> DataFr
     """
     counts = raw_sales.groupBy(F.col("sls_prd_key").alias("product_number")).agg(
         F.count(F.lit(1)).alias("approx_lines"))
-    total = raw_sales.agg(F.count(F.lit(1)).alias("_t")).withColumn("_one", F.lit(1))
-    j = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return (j.where(F.col("approx_lines") >= F.lit(min_share) * F.col("_t"))
+    # The line total is one number: a scalar subquery, evaluated once.
+    total = raw_sales.agg(F.count(F.lit(1))).scalar()
+    return (counts.where(F.col("approx_lines") >= F.lit(min_share) * total)
             .select("product_number", "approx_lines")
             .orderBy(F.desc("approx_lines")))
 

@@ -81,17 +81,15 @@ def profile_feed(name: str, df: DataFrame) -> DataFrame:
         F.max(F.when(s, F.char_length(v))).alias("max_length"),
         F.sum(F.when(s & v.isNotNull(), F.when(padded, F.col("n")).otherwise(0)))
         .alias("padded_count"))
-    # Row count of a feed is every column's value count; take it per column
-    # so an empty feed still yields zeros.
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    # The feed's row count is one number: a scalar subquery, evaluated once.
+    total = df.agg(F.count(F.lit(1)))
     cols = df.sparkSession.createDataFrame(
         [(f.name, isinstance(f.dataType, T.StringType), i) for i, f in enumerate(fields)],
-        "column_name string, is_string boolean, ordinal int").withColumn("_one", F.lit(1))
-    out = (F.broadcast(cols).join(per_col.drop("is_string"), "column_name", "left")
-           .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one", "left"))
+        "column_name string, is_string boolean, ordinal int")
+    out = F.broadcast(cols).join(per_col.drop("is_string"), "column_name", "left")
     return out.select(
         F.lit(name).alias("feed"), "column_name",
-        F.col("_rows").cast("long").alias("row_count"),
+        total.scalar().cast("long").alias("row_count"),
         F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
         F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
         F.when(F.col("is_string"), F.col("min_length")).cast("int").alias("min_length"),
