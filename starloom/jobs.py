@@ -49,27 +49,20 @@ def load_bronze(spark: SparkSession, source_dir: str,
 
 def load_silver(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                 loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """Rebuild the cleansed layer from the raw layer; (table_name, rows).
-
-    Loads the raw layer from ``source_dir`` first when it is not there yet.
-    """
+    """Load the raw layer from ``source_dir``, then rebuild the cleansed
+    layer from it; (table_name, rows) of the cleansed tables."""
     root = warehouse_root(spark)
-    try:
-        W.read_bronze(spark, root)
-    except Exception:
-        W.load_bronze(spark, source_dir, root, loaded_at)
+    W.load_bronze(spark, source_dir, root, loaded_at)
     return W.load_silver(spark, root, as_of, loaded_at)
 
 
 def publish_gold(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                  materialize: bool = True) -> DataFrame:
-    """Publish the star and reports in SQL; (object_name, rows)."""
+    """Load and cleanse the feeds of ``source_dir``, then publish the star
+    and reports in SQL; (object_name, rows) of the published objects."""
     root = warehouse_root(spark)
-    try:
-        W.read_silver(spark, root)
-    except Exception:
-        W.load_bronze(spark, source_dir, root, LOADED_AT)
-        W.load_silver(spark, root, as_of, LOADED_AT)
+    W.load_bronze(spark, source_dir, root, LOADED_AT)
+    W.load_silver(spark, root, as_of, LOADED_AT)
     return W.publish_gold(spark, root, as_of, materialize)
 
 

@@ -23,19 +23,31 @@ def maybe_broadcast(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(df: DataFrame, key: Column, min_share: float = 0.01,
-             sample_rows: int = 200_000, seed: int = 11) -> list:
-    """Keys carrying at least ``min_share`` of the rows, estimated from a
-    sample.  At most ``1 / min_share`` keys come back, so the list is small
-    by construction."""
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01,
+             sample_rows: int = 1_000_000, seed: int = 11) -> dict[str, list[str]]:
+    """Per key column, the values carrying at least ``min_share`` of the
+    rows, estimated from one sample of about ``sample_rows`` rows.
+
+    Values come back as strings (compare with ``col.cast('string')``).  At
+    most ``1 / min_share`` values per column qualify, so the result is
+    small by construction.  Costs a row count (a metadata-only scan when
+    nothing is filtered) and one sampling job for all columns together.
+    """
     n = df.count()
     if n == 0:
-        return []
+        return {k: [] for k in keys}
     frac = min(1.0, sample_rows / n)
-    sample = df.select(key.alias("_k")).sample(False, frac, seed).where(F.col("_k").isNotNull())
-    total = max(1, int(n * frac))
-    counts = sample.groupBy("_k").count().where(F.col("count") >= min_share * total)
-    return [r["_k"] for r in counts.orderBy(F.desc("count")).limit(int(1 / min_share)).collect()]
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("_name"),
+                                         F.col(k).cast("string").alias("_v"))
+                                for k in keys])).alias("_p")
+    sample = df.select(*keys).sample(False, frac, seed).select(pairs).select("_p.*")
+    threshold = min_share * n * frac
+    counts = (sample.where(F.col("_v").isNotNull()).groupBy("_name", "_v").count()
+              .where(F.col("count") >= threshold))
+    out: dict[str, list[str]] = {k: [] for k in keys}
+    for row in counts.collect():
+        out[row["_name"]].append(row["_v"])
+    return out
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column,
@@ -51,12 +63,13 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column,
     """
     if not hot:
         return left.join(right, left_key == right_key, "left")
-    hot_lit = [F.lit(h) for h in hot]
+    hot_lit = [F.lit(str(h)) for h in hot]
     src = list(salt_source) or [F.col(c) for c in left.columns]
-    lsalt = F.when(left_key.isin(*hot_lit), F.pmod(F.xxhash64(*src), F.lit(salts))).otherwise(0)
+    lsalt = F.when(left_key.cast("string").isin(*hot_lit),
+                   F.pmod(F.xxhash64(*src), F.lit(salts))).otherwise(0)
     l2 = left.withColumn("_salt_l", lsalt.cast("int"))
-    rsalt = F.when(right_key.isin(*hot_lit), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0)))
+    rsalt = F.when(right_key.cast("string").isin(*hot_lit),
+                   F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     r2 = right.withColumn("_salt_r", F.explode(rsalt))
     joined = l2.join(r2, (left_key == right_key) & (F.col("_salt_l") == F.col("_salt_r")), "left")
     return joined.drop("_salt_l", "_salt_r")

@@ -166,25 +166,27 @@ def category_year_over_year(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly sales, quantity and distinct orders per category."""
-    d = dated(fact).select("product_key", "order_number", "sales_amount", "quantity",
-                           C.month_start("order_date").alias("month"))
-    # Distinct orders need the order number per category, so the dimension
-    # attribute is attached to the lines (a broadcast-sized lookup).
-    lines = d.join(products.select("product_key", "category"), "product_key", "left")
+    # Distinct orders need the order number, so lines are first combined
+    # per (product, month, order) on the map side, then labelled.
+    per_order = (dated(fact).groupBy("product_key", C.month_start("order_date").alias("month"),
+                                     "order_number")
+                 .agg(F.sum("sales_amount").alias("_s"), F.sum("quantity").alias("_q")))
+    lines = per_order.join(products.select("product_key", "category"), "product_key", "left")
     return (lines.groupBy("category", "month")
-            .agg(_sum_long("sales_amount").alias("total_sales"),
-                 _sum_long("quantity").alias("total_quantity"),
+            .agg(F.sum("_s").cast("long").alias("total_sales"),
+                 F.sum("_q").cast("long").alias("total_quantity"),
                  F.countDistinct("order_number").alias("total_orders"))
             .orderBy(F.col("category").asc_nulls_first(), "month"))
 
 
 def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Yearly sales, distinct customers and orders per customer country."""
-    d = dated(fact).select("customer_key", "order_number", "sales_amount",
-                           F.year("order_date").alias("order_year"))
-    lines = d.join(customers.select("customer_key", "country"), "customer_key", "left")
+    per_order = (dated(fact).groupBy("customer_key", F.year("order_date").alias("order_year"),
+                                     "order_number")
+                 .agg(F.sum("sales_amount").alias("_s")))
+    lines = per_order.join(customers.select("customer_key", "country"), "customer_key", "left")
     return (lines.groupBy("country", "order_year")
-            .agg(_sum_long("sales_amount").alias("total_sales"),
+            .agg(F.sum("_s").cast("long").alias("total_sales"),
                  F.countDistinct("customer_key").alias("total_customers"),
                  F.countDistinct("order_number").alias("total_orders"))
             .orderBy(F.col("country").asc_nulls_first(), "order_year"))
@@ -429,11 +431,13 @@ def sales_rollup_country_category(fact: DataFrame, customers: DataFrame,
     """Sales and distinct orders by (country, category) with country
     subtotals and a grand total; ``level`` tells subtotals from NULL
     groups."""
-    lines = (fact.select("customer_key", "product_key", "order_number", "sales_amount")
+    per_order = (fact.groupBy("customer_key", "product_key", "order_number")
+                 .agg(F.sum("sales_amount").alias("_s")))
+    lines = (per_order
              .join(customers.select("customer_key", "country"), "customer_key", "left")
              .join(products.select("product_key", "category"), "product_key", "left"))
     agg = (lines.rollup("country", "category")
-           .agg(_sum_long("sales_amount").alias("total_sales"),
+           .agg(F.sum("_s").cast("long").alias("total_sales"),
                 F.countDistinct("order_number").alias("total_orders"),
                 F.grouping_id().alias("_gid")))
     level = (F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "country")

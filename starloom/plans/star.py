@@ -104,32 +104,37 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
     return Dimension(keyed.select(*DIM_PRODUCT_COLUMNS), n)
 
 
+def _dimension_join(left: DataFrame, dim: DataFrame, rows: int, left_key: str,
+                    dim_key: str, hot: list[str]) -> DataFrame:
+    """Left join to a dimension: broadcast when its counted size is small,
+    otherwise a shuffle join that salts the ``hot`` keys (those carrying a
+    large share of the lines, such as a wholesale account or a best-selling
+    product), so no single task receives all their rows."""
+    if rows <= J.BROADCAST_MAX_ROWS:
+        return left.join(F.broadcast(dim), left[left_key] == dim[dim_key], "left")
+    return J.salted_left_join(left, dim, F.col(left_key), F.col(dim_key), hot)
+
+
 def build_fact_sales(sales: DataFrame, products: Dimension, customers: Dimension,
-                     hot_customer_share: float = 0.01) -> DataFrame:
+                     hot_share: float = 0.01) -> DataFrame:
     """Cleansed order lines with surrogate keys of the current product and
     the customer.
 
     Left joins keep every sale; a product number with several current rows,
-    or a customer with several dimension rows, repeats the sale.  A
-    dimension is broadcast only when its counted size is small; otherwise
-    the customer join salts customer ids that carry a large share of the
-    lines, so a wholesale account does not land in one task.
+    or a customer with several dimension rows, repeats the sale.  See
+    ``_dimension_join`` for how each dimension is joined at scale.
     """
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                      "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
                      C.norm_key("sls_prd_key").alias("_pk"))
-    p = J.maybe_broadcast(products.df.select(
-        F.col("product_key"), C.norm_key("product_number").alias("_pn")), products.rows)
-    with_product = s.join(p, s["_pk"] == p["_pn"], "left")
-
+    shuffled = [k for k, rows in (("_pk", products.rows), ("sls_cust_id", customers.rows))
+                if rows > J.BROADCAST_MAX_ROWS]
+    hot = J.hot_keys(s, shuffled, hot_share) if shuffled else {}
+    pdim = products.df.select(F.col("product_key"), C.norm_key("product_number").alias("_pn"))
+    with_product = _dimension_join(s, pdim, products.rows, "_pk", "_pn", hot.get("_pk", []))
     cdim = customers.df.select("customer_key", F.col("customer_id").alias("_cid"))
-    if customers.rows <= J.BROADCAST_MAX_ROWS:
-        joined = with_product.join(F.broadcast(cdim),
-                                   with_product["sls_cust_id"] == cdim["_cid"], "left")
-    else:
-        hot = J.hot_keys(s, F.col("sls_cust_id"), hot_customer_share)
-        joined = J.salted_left_join(with_product, cdim, F.col("sls_cust_id"), F.col("_cid"),
-                                    hot)
+    joined = _dimension_join(with_product, cdim, customers.rows, "sls_cust_id", "_cid",
+                             hot.get("sls_cust_id", []))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

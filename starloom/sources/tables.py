@@ -16,12 +16,22 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def register_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    """Create the namespace and an external Parquet table over ``path``
-    (once), then refresh its cached file listing."""
+    """Point the catalog table ``layer.name`` at ``path`` and refresh its
+    cached file listing.
+
+    The table is external: replacing its definition when it points
+    elsewhere drops only catalog metadata, never files.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` USING parquet "
-              f"LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{layer}`.`{name}`")
+    qualified = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        location = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+                    .where("col_name = 'Location'").collect())
+        if location and location[0]["data_type"].rstrip("/") != path.rstrip("/") \
+                and not location[0]["data_type"].rstrip("/").endswith(path.rstrip("/")):
+            spark.sql(f"DROP TABLE {qualified}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {qualified}")
 
 
 def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> int:

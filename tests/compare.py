@@ -12,6 +12,16 @@ import duckdb
 from starloom.sources.feeds import FEED_NAMES
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in FEED_NAMES:

@@ -3,12 +3,10 @@ pruned scans and pushed filters."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
 import pytest
 
 from starloom import jobs
+from tests.compare import plan_text
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -22,13 +20,6 @@ PLANNED = ["fact_sales", "customer_report", "product_report", "sales_by_year",
            "category_year_pivot", "inactive_customers", "unsold_products"]
 
 
-def plan_text(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
-    return buf.getvalue()
-
-
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_forbidden_operators(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
