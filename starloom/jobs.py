@@ -342,6 +342,17 @@ def customer_clusters(spark: SparkSession, source_dir: str, as_of: dt.date = AS_
 
 # --------------------------------------------------------------- products
 
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost changes between consecutive versions of each product."""
+    return P.price_history(_wh(spark, source_dir).products)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = AS_OF) -> DataFrame:
+    """Historical customer value and a twelve-month run-rate projection."""
+    return CU.customer_lifetime_value(_wh(spark, source_dir, as_of).fact_sales, as_of)
+
+
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return P.unsold_products(wh.fact_sales, wh.dim_products)

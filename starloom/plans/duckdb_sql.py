@@ -608,6 +608,29 @@ SELECT sls_prd_key AS product_number, count(*)::BIGINT AS approx_lines
 FROM crm_sales_details GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM crm_sales_details)"""
 
+PRICE_HISTORY_SQL = """
+SELECT prd_key AS product_number, cat_id AS category_id, prd_id AS product_id,
+       prd_start_dt AS valid_from, prd_end_dt AS valid_to, prd_cost AS cost, previous_cost,
+       (prd_cost - previous_cost)::DECIMAL(11,2) AS cost_change,
+       CASE WHEN previous_cost <> 0
+            THEN (prd_cost - previous_cost)::DOUBLE * 100.0 / previous_cost::DOUBLE END
+         AS cost_change_pct
+FROM (SELECT *, lag(prd_cost) OVER (PARTITION BY cat_id, prd_key
+                 ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+                          prd_end_dt ASC NULLS LAST) AS previous_cost
+      FROM clean_products) p"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_key, orders, total_sales,
+       CASE WHEN orders = 0 THEN NULL ELSE total_sales::DOUBLE / orders END AS avg_order_value,
+       tenure_months,
+       total_sales::DOUBLE / tenure_months AS monthly_value,
+       total_sales::DOUBLE / tenure_months * 12.0 AS projected_value
+FROM (SELECT customer_key, count(DISTINCT order_number)::BIGINT AS orders,
+             sum(sales_amount)::BIGINT AS total_sales,
+             ({_months("min(order_date)", f"DATE '{AS_OF}'")} + 1)::INTEGER AS tenure_months
+      FROM ({DATED}) f WHERE customer_key IS NOT NULL GROUP BY 1) c"""
+
 # Queries over the star: name -> statement tail.
 _STAR_QUERIES = {
     "clean_customers": "SELECT * FROM clean_customers",
@@ -667,6 +690,8 @@ _STAR_QUERIES = {
     "order_date_sequence_violations": ORDER_DATE_SEQUENCE_VIOLATIONS_SQL,
     "check_silver": CHECK_SILVER_SQL,
     "product_pairs": PRODUCT_PAIRS_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
 }
 
 # Raw-table queries that need no CTEs.
