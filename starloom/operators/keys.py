@@ -179,3 +179,10 @@ def global_ntile(df: DataFrame, order: Sequence[SortKey | str], tiles: int,
     """``ntile(tiles)`` over a global order, computed without one partition."""
     numbered, n = global_row_number(df, order, "_pos", **kwargs)
     return numbered.withColumn(out_col, ntile_expr(F.col("_pos"), n, tiles)).drop("_pos")
+
+
+def assign_keys(df: DataFrame, name: str, order_by: Sequence[SortKey | str],
+                **kwargs) -> DataFrame:
+    """Dense surrogate keys 1..N in ``order_by`` order, as column ``name``."""
+    keyed, _ = global_row_number(df, order_by, name, **kwargs)
+    return keyed

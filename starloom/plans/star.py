@@ -46,6 +46,12 @@ def prefer_master(master: str, fallback: str, missing=MISSING_GENDER,
         F.coalesce(F.col(fallback), F.lit(default)))
 
 
+def current_versions(df: DataFrame, end: str = "prd_end_dt") -> DataFrame:
+    """Open-ended versions (derived end is NULL), including those that start
+    in the future."""
+    return df.where(F.col(end).isNull())
+
+
 def build_dim_customers(customers: DataFrame, demographics: DataFrame,
                         locations: DataFrame, missing=MISSING_GENDER) -> Dimension:
     """Cleansed CRM customers enriched with ERP birth date, gender, country.
@@ -82,7 +88,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
     """Current product versions (derived end is NULL, even if they start in
     the future) with their category; keys follow (start_date,
     product_number, product_id, category, subcategory, maintenance)."""
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products)
     cats = J.maybe_broadcast(categories.select("id", "cat", "subcat", "maintenance"))
     joined = current.join(cats, current["cat_id"] == cats["id"], "left")
     shaped = joined.select(
