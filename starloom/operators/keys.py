@@ -1,11 +1,21 @@
 """Dense 1..N numbering in a global sort order, without a single partition.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Here the sort key is cut into ordered buckets by boundaries taken from a
-small, fixed-size sample; rows are numbered inside their bucket and shifted
-by the running total of the bucket sizes (a table of at most
-``max_buckets`` rows, broadcast).  The bucket is a pure function of the
-row's sort key, so every re-execution of the plan numbers rows the same way.
+Here rows are cut into ordered buckets, numbered inside their bucket and
+shifted by the running total of the bucket sizes (a table of at most
+``max_buckets`` rows, broadcast).  Two ways to cut buckets:
+
+- ``range``: ``repartitionByRange`` samples the sort keys and routes rows by
+  binary search in the JVM; each partition is sorted and tagged with
+  ``monotonically_increasing_id`` and the result is pinned with a reliable
+  ``checkpoint()`` (in the cluster's ``spark.checkpoint.dir``), so the
+  bucket sizes and the numbering read the same partitions.
+- ``tree``: boundaries from a small sample become a balanced comparison
+  expression on a short sort-key prefix; the bucket is then a pure function
+  of the row, so no checkpoint is needed.  Planning cost grows with the
+  number of buckets, so this path uses fewer, larger buckets.
+
+``auto`` takes ``range`` when a checkpoint folder is configured.
 """
 
 from __future__ import annotations
@@ -18,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import checkpoint_dir
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
            T.DoubleType, T.DecimalType)
 
@@ -85,23 +97,81 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _bucket_expr(key, bounds, mid + 1, hi))
 
 
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    try:
+        checkpoint_dir(df.sparkSession)
+        return True
+    except RuntimeError:
+        return False
+
+
+LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
+
+
+def _range_numbering(df: DataFrame, sort_cols: list[Column], buckets: int, out_col: str,
+                     running_sum: tuple[str, str] | None) -> DataFrame:
+    ranged = (df.repartitionByRange(buckets, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    pinned = ranged.checkpoint(eager=True)
+    pid = F.shiftright(F.col("_mid"), LOCAL_BITS)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
+    tagged = pinned.withColumn("_bucket", pid).withColumn("_rn", local + 1)
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if running_sum:
+        val, _ = running_sum
+        aggs.append(F.sum(F.col(val)).alias("_bsum"))
+        w = Window.partitionBy("_bucket").orderBy("_mid").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        tagged = tagged.withColumn("_rs", F.sum(F.col(val)).over(w))
+    sizes = pinned.groupBy(pid.alias("_bucket")).agg(*aggs)
+    return _apply_offsets(tagged, sizes, out_col, running_sum).drop("_mid")
+
+
+def _apply_offsets(numbered: DataFrame, sizes: DataFrame, out_col: str,
+                   running_sum: tuple[str, str] | None) -> DataFrame:
+    """Shift in-bucket numbers (and running sums) by earlier buckets' totals."""
+    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
+    if running_sum:
+        offsets = offsets.withColumn("_soff", F.sum("_bsum").over(prior))
+    # One row per bucket: a proven small bound, so broadcasting is safe.
+    out = numbered.join(F.broadcast(offsets), "_bucket")
+    out = out.withColumn(out_col, F.col("_off") + F.col("_rn"))
+    if running_sum:
+        _, name = running_sum
+        out = out.withColumn(name, F.when(
+            F.col("_soff").isNull() & F.col("_rs").isNull(), F.lit(None))
+            .otherwise(F.coalesce(F.col("_soff"), F.lit(0)) + F.coalesce(F.col("_rs"), F.lit(0))))
+    drop = ["_bucket", "_rn", "_cnt", "_off", "_rs", "_bsum", "_soff"]
+    return out.drop(*[d for d in drop if d in out.columns])
+
+
 def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: str,
                       running_sum: tuple[str, str] | None = None,
                       rows_per_bucket: int = 2_000_000, max_buckets: int = 1024,
-                      sample_per_bucket: int = 20, seed: int = 7) -> tuple[DataFrame, int]:
+                      sample_per_bucket: int = 20, seed: int = 7,
+                      bucket_prefix: int = 2, method: str = "auto",
+                      tree_max_buckets: int = 64) -> tuple[DataFrame, int]:
     """Add ``out_col`` = 1..N in ``order``; return the frame and N.
 
     ``running_sum=(value_col, out)`` also adds the cumulative sum of
     ``value_col`` over rows 1..this row (NULLs add nothing).  Rows equal in
     the whole sort key get consecutive numbers in an unspecified order.
-    Two small actions run while building the plan: a row count and, above
-    ``rows_per_bucket`` rows, a sample of at most about
-    ``sample_per_bucket * max_buckets`` sort keys.
+    A row count runs while building the plan.  Up to ``rows_per_bucket``
+    rows one ordered window numbers everything.  Above it, ``method`` picks
+    the bucketing (see the module notes): ``range`` checkpoints the
+    range-partitioned rows; ``tree`` samples about ``sample_per_bucket``
+    keys per bucket and cuts buckets on the first ``bucket_prefix`` sort
+    columns (rows equal there share a bucket, which keeps the order), so
+    choose a prefix that is close to unique.
     """
     keys = _as_keys(order)
     sort_cols = [k.column() for k in keys]
     n = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
+    if method == "auto":
+        method = "range" if _has_checkpoint_dir(df) else "tree"
+    cap = max_buckets if method == "range" else min(max_buckets, tree_max_buckets)
+    buckets = min(cap, max(1, math.ceil(n / rows_per_bucket)))
 
     if buckets <= 1:
         # At most rows_per_bucket rows: one ordered partition is fine.
@@ -113,7 +183,10 @@ def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: st
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         return out, n
 
-    fields = _comparable_fields(df, keys)
+    if method == "range":
+        return _range_numbering(df, sort_cols, buckets, out_col, running_sum), n
+
+    fields = _comparable_fields(df, keys[:max(1, bucket_prefix)])
     key = F.struct(*[c.alias(nm) for nm, c in fields])
     keyed = df.withColumn("_sortkey", key)
     fraction = min(1.0, sample_per_bucket * buckets / max(n, 1))
@@ -140,20 +213,7 @@ def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: st
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         aggs.append(F.sum(F.col(val)).alias("_bsum"))
     sizes = tagged.groupBy("_bucket").agg(*aggs)
-    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
-    if running_sum:
-        offsets = offsets.withColumn("_soff", F.sum("_bsum").over(prior))
-    # At most max_buckets rows: a proven bound, so broadcasting is safe.
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    out = out.withColumn(out_col, F.col("_off") + F.col("_rn"))
-    if running_sum:
-        val, name = running_sum
-        out = out.withColumn(name, F.when(
-            F.col("_soff").isNull() & F.col("_rs").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col("_soff"), F.lit(0)) + F.coalesce(F.col("_rs"), F.lit(0))))
-    drop = ["_bucket", "_rn", "_cnt", "_off", "_rs", "_bsum", "_soff"]
-    return out.drop(*[d for d in drop if d in out.columns]), n
+    return _apply_offsets(numbered, sizes, out_col, running_sum), n
 
 
 def ntile_expr(position: Column, n: int, tiles: int) -> Column:
