@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes
@@ -75,7 +72,3 @@ def warehouse_root(spark: SparkSession) -> str:
         root = base.rstrip("/") + "/starloom"
     return root
 
-
-def unique_subdir(root: str, prefix: str) -> str:
-    """A fresh, never reused folder name under ``root``."""
-    return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
