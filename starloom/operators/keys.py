@@ -151,13 +151,15 @@ def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: st
                       rows_per_bucket: int = 2_000_000, max_buckets: int = 1024,
                       sample_per_bucket: int = 20, seed: int = 7,
                       bucket_prefix: int = 2, method: str = "auto",
-                      tree_max_buckets: int = 64) -> tuple[DataFrame, int]:
+                      tree_max_buckets: int = 64,
+                      rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``out_col`` = 1..N in ``order``; return the frame and N.
 
     ``running_sum=(value_col, out)`` also adds the cumulative sum of
     ``value_col`` over rows 1..this row (NULLs add nothing).  Rows equal in
     the whole sort key get consecutive numbers in an unspecified order.
-    A row count runs while building the plan.  Up to ``rows_per_bucket``
+    A row count runs while building the plan unless the caller passes the
+    known count as ``rows``.  Up to ``rows_per_bucket``
     rows one ordered window numbers everything.  Above it, ``method`` picks
     the bucketing (see the module notes): ``range`` checkpoints the
     range-partitioned rows; ``tree`` samples about ``sample_per_bucket``
@@ -167,7 +169,7 @@ def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: st
     """
     keys = _as_keys(order)
     sort_cols = [k.column() for k in keys]
-    n = df.count()
+    n = df.count() if rows is None else rows
     if method == "auto":
         method = "range" if _has_checkpoint_dir(df) else "tree"
     cap = max_buckets if method == "range" else min(max_buckets, tree_max_buckets)
