@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import silver as S
 from starloom.plans import star
-from starloom.sources.feeds import read_feeds
+from starloom.sources.feeds import FEED_NAMES, read_feeds
+from starloom.sources.tables import read_table
 
 # Reporting date of the bundled feeds (order dates run to the end of 2025).
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -35,8 +36,33 @@ class Warehouse:
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet",
                  **kwargs) -> "Warehouse":
+        """Build everything from raw feeds in ``source_dir``."""
         return cls(spark, read_feeds(spark, source_dir, fmt), **kwargs)
 
+    @classmethod
+    def from_gold(cls, spark: SparkSession, root: str, **kwargs) -> "Warehouse":
+        """Query a star already materialised under ``root`` (see
+        ``publish_gold``) instead of rebuilding it: the dimensions and the
+        fact are read from their stored tables, the cleansed tables from the
+        silver layer."""
+        silver = {n: read_table(spark, root, "silver", n).drop("dwh_create_date")
+                  for n in FEED_NAMES}
+        wh = cls(spark, {}, **kwargs)
+        wh.__dict__.update({
+            "customers": silver["crm_cust_info"],
+            "products": silver["crm_prd_info"],
+            "sales": silver["crm_sales_details"],
+            "demographics": silver["erp_cust_az12"],
+            "locations": silver["erp_loc_a101"],
+            "categories": silver["erp_px_cat_g1v2"],
+        })
+        for name, attr in (("dim_customers", "customer_dimension"),
+                           ("dim_products", "product_dimension")):
+            df = read_table(spark, root, "gold", name)
+            wh.__dict__[attr] = star.Dimension(df, df.count())
+        wh.__dict__["fact_sales"] = read_table(spark, root, "gold", "fact_sales")
+        return wh
+
     # silver (no audit column: analytics never read it)
     @cached_property
     def customers(self) -> DataFrame:

@@ -100,3 +100,17 @@ def test_validate_feeds_counts_long_strings(spark):
            for r in validate_feed("erp_cust_az12", df).collect()}
     assert got == {("cid", "required"): 1, ("cid", "max_length"): 1,
                    ("gen", "max_length"): 1}
+
+
+def test_analytics_on_published_star(spark, data_dir, scratch_dir):
+    from starloom.plans import analytics as A
+    from starloom.plans.context import Warehouse
+    src = f"{data_dir}/sf0.001"
+    root = os.path.join(scratch_dir, "wh")
+    W.refresh_warehouse(spark, src, root, AS_OF, LOADED, materialize=True)
+    stored = Warehouse.from_gold(spark, root, as_of=AS_OF)
+    fresh = Warehouse.from_dir(spark, src, as_of=AS_OF)
+    assert (normalize(A.sales_by_year(stored.fact_sales).collect())
+            == normalize(A.sales_by_year(fresh.fact_sales).collect()))
+    assert (normalize(A.category_share(stored.fact_sales, stored.dim_products).collect())
+            == normalize(A.category_share(fresh.fact_sales, fresh.dim_products).collect()))
