@@ -114,3 +114,16 @@ def test_analytics_on_published_star(spark, data_dir, scratch_dir):
             == normalize(A.sales_by_year(fresh.fact_sales).collect()))
     assert (normalize(A.category_share(stored.fact_sales, stored.dim_products).collect())
             == normalize(A.category_share(fresh.fact_sales, fresh.dim_products).collect()))
+
+
+def test_enforce_contract_object(spark):
+    from starloom.sources.feeds import FeedContract
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("code", T.StringType())])
+    contract = FeedContract("codes", schema, ("code",), {"code": 3})
+    ok = spark.createDataFrame([("abc",)], schema)
+    assert W.enforce_contract(ok, contract) is ok
+    # Made-up rows: a missing and an over-long code.
+    bad = spark.createDataFrame([(None,), ("abcd",)], schema)
+    with pytest.raises(W.ContractViolation, match="code"):
+        W.enforce_contract(bad, contract)
