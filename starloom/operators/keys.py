@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 
 from starloom.session import checkpoint_dir
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-           T.DoubleType, T.DecimalType)
+INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+NUMERIC = (*INTEGRAL, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,13 @@ def _comparable_fields(df: DataFrame, keys: list[SortKey]) -> list[tuple[str, Co
         t = types[k.name]
         if k.ascending:
             v = c
+        elif isinstance(t, INTEGRAL):
+            # ~x = -x - 1 reverses the order and cannot overflow.
+            v = F.bitwise_not(c)
         elif isinstance(t, NUMERIC):
             v = -c
         elif isinstance(t, T.DateType):
-            v = -F.unix_date(c)
+            v = F.bitwise_not(F.unix_date(c))
         else:
             raise ValueError(f"descending order needs a numeric or date column: {k.name}")
         fields.append((f"v{i}", v))
