@@ -631,6 +631,36 @@ FROM (SELECT customer_key, count(DISTINCT order_number)::BIGINT AS orders,
              ({_months("min(order_date)", f"DATE '{AS_OF}'")} + 1)::INTEGER AS tenure_months
       FROM ({DATED}) f WHERE customer_key IS NOT NULL GROUP BY 1) c"""
 
+STREAM_MONTHLY_SALES_SQL = """
+SELECT date_trunc('month', sls_order_dt)::DATE AS month, count(*)::BIGINT AS lines,
+       sum(sls_sales)::BIGINT AS total_sales, sum(sls_quantity)::BIGINT AS total_quantity,
+       count(DISTINCT sls_cust_id)::BIGINT AS customers
+FROM clean_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
+
+_FEEDS = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
+          "erp_loc_a101", "erp_px_cat_g1v2")
+_CLEAN = ("clean_customers", "clean_products", "clean_sales", "clean_demographics",
+          "clean_locations", "clean_categories")
+
+LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feed, count(*)::BIGINT AS rows FROM {f}" for f in _FEEDS)
+
+LOAD_SILVER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS table_name, count(*)::BIGINT AS rows FROM {c}"
+    for f, c in zip(_FEEDS, _CLEAN))
+
+PUBLISH_GOLD_SQL = f"""
+SELECT 'dim_customers' AS object_name, count(*)::BIGINT AS rows FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*)::BIGINT FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM fact_sales
+UNION ALL SELECT 'report_customers', count(*)::BIGINT FROM ({CUSTOMER_REPORT_SQL}) r
+UNION ALL SELECT 'report_products', count(*)::BIGINT FROM ({PRODUCT_REPORT_SQL}) r"""
+
+REFRESH_WAREHOUSE_SQL = f"""
+SELECT 'bronze' AS layer, feed AS object_name, rows FROM ({LOAD_BRONZE_SQL}) b
+UNION ALL SELECT 'silver', table_name, rows FROM ({LOAD_SILVER_SQL}) s
+UNION ALL SELECT 'gold', object_name, rows FROM ({PUBLISH_GOLD_SQL}) g"""
+
 # Queries over the star: name -> statement tail.
 _STAR_QUERIES = {
     "clean_customers": "SELECT * FROM clean_customers",
@@ -692,6 +722,13 @@ _STAR_QUERIES = {
     "product_pairs": PRODUCT_PAIRS_SQL,
     "price_history": PRICE_HISTORY_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
+    "stream_clean_sales": "SELECT * FROM clean_sales",
+    "stream_customer_upsert": "SELECT * FROM clean_customers",
+    "stream_monthly_sales": STREAM_MONTHLY_SALES_SQL,
+    "load_bronze": LOAD_BRONZE_SQL,
+    "load_silver": LOAD_SILVER_SQL,
+    "publish_gold": PUBLISH_GOLD_SQL,
+    "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
 }
 
 # Raw-table queries that need no CTEs.
