@@ -88,60 +88,72 @@ def profile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, source_dir: str,
                     loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Latest record per customer id with trimmed names and decoded codes."""
     return S.clean_customers(_wh(spark, source_dir).feeds["crm_cust_info"], loaded_at)
 
 
 def clean_products(spark: SparkSession, source_dir: str,
                    loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Product versions: split keys, derived end dates, filled cost, decoded line."""
     return S.clean_products(_wh(spark, source_dir).feeds["crm_prd_info"], loaded_at)
 
 
 def clean_sales(spark: SparkSession, source_dir: str,
                 loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Order lines with parsed order dates, repaired amounts and back-filled prices."""
     return S.clean_sales(_wh(spark, source_dir).feeds["crm_sales_details"], loaded_at)
 
 
 def clean_demographics(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                        loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """ERP birth dates and genders with normalised customer numbers."""
     return S.clean_demographics(_wh(spark, source_dir).feeds["erp_cust_az12"], as_of,
                                 loaded_at)
 
 
 def clean_locations(spark: SparkSession, source_dir: str,
                     loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """ERP countries with separator-free customer numbers and named countries."""
     return S.clean_locations(_wh(spark, source_dir).feeds["erp_loc_a101"], loaded_at)
 
 
 def clean_categories(spark: SparkSession, source_dir: str,
                      loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """ERP categories as delivered, with the load stamp."""
     return S.clean_categories(_wh(spark, source_dir).feeds["erp_px_cat_g1v2"], loaded_at)
 
 
 # ------------------------------------------------------------------- star
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with dense surrogate keys."""
     return _wh(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-product dimension with dense surrogate keys."""
     return _wh(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact keyed by the product and customer surrogate keys."""
     return _wh(spark, source_dir).fact_sales
 
 
 def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product version with its validity range and category."""
     wh = _wh(spark, source_dir)
     return star.product_history(wh.products, wh.categories)
 
 
 def customer_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One KPI row per customer with dated sales (plus one for orphans)."""
     wh = _wh(spark, source_dir, as_of)
     return R.customer_report(wh.fact_sales, wh.dim_customers, as_of)
 
 
 def product_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One KPI row per product with dated sales (plus one for orphans)."""
     wh = _wh(spark, source_dir, as_of)
     return R.product_report(wh.fact_sales, wh.dim_products, as_of)
 
@@ -149,96 +161,117 @@ def product_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF)
 # ----------------------------------------------------------------- trends
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, distinct customers and quantity."""
     return A.sales_by_year(_wh(spark, source_dir).fact_sales)
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, distinct customers and quantity."""
     return A.sales_by_month(_wh(spark, source_dir).fact_sales)
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with running total and running mean of monthly mean prices."""
     return A.cumulative_sales(_wh(spark, source_dir).fact_sales)
 
 
 def product_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product name and year: against its mean year and previous year."""
     wh = _wh(spark, source_dir)
     return A.product_year_over_year(wh.fact_sales, wh.dim_products)
 
 
 def rolling_three_month_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with a three-calendar-month rolling total and mean."""
     return A.rolling_three_month_sales(_wh(spark, source_dir).fact_sales)
 
 
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales against the previous calendar month."""
     return A.month_over_month_growth(_wh(spark, source_dir).fact_sales)
 
 
 def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category and year: against the previous calendar year."""
     wh = _wh(spark, source_dir)
     return A.category_year_over_year(wh.fact_sales, wh.dim_products)
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, quantity and distinct orders per category."""
     wh = _wh(spark, source_dir)
     return A.sales_by_category_month(wh.fact_sales, wh.dim_products)
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, customers and orders per customer country."""
     wh = _wh(spark, source_dir)
     return A.sales_by_country_year(wh.fact_sales, wh.dim_customers)
 
 
 def category_year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category by order-year matrix of sales."""
     wh = _wh(spark, source_dir)
     return A.category_year_pivot(wh.fact_sales, wh.dim_products)
 
 
 def shipping_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly shipping times and late or early shipments."""
     return A.shipping_delays(_wh(spark, source_dir).sales)
 
 
 def avg_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, sales and average order value."""
     return A.avg_order_value_by_month(_wh(spark, source_dir).fact_sales)
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
+    """Trend-and-season forecast of monthly sales for the next months."""
     return FC.monthly_sales_forecast(_wh(spark, source_dir).fact_sales, horizon)
 
 
 # -------------------------------------------------------------- magnitude
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows per country."""
     return A.customers_by_country(_wh(spark, source_dir).dim_customers)
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows per resolved gender."""
     return A.customers_by_gender(_wh(spark, source_dir).dim_customers)
 
 
 def customers_by_age_group(spark: SparkSession, source_dir: str,
                            as_of: dt.date = AS_OF) -> DataFrame:
+    """Customer dimension rows per age band."""
     return A.customers_by_age_group(_wh(spark, source_dir, as_of).dim_customers, as_of)
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per category (count named totalcustomers)."""
     return A.products_by_category(_wh(spark, source_dir).dim_products)
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean cost of current products per category."""
     return A.avg_cost_by_category(_wh(spark, source_dir).dim_products)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category of current products."""
     wh = _wh(spark, source_dir)
     return A.revenue_by_category(wh.fact_sales, wh.dim_products)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer with names."""
     wh = _wh(spark, source_dir)
     return A.revenue_by_customer(wh.fact_sales, wh.dim_customers)
 
 
 def revenue_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, quantity and share per product line."""
     wh = _wh(spark, source_dir)
     return A.revenue_by_product_line(wh.fact_sales, wh.dim_products)
 
@@ -246,68 +279,82 @@ def revenue_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n product names with the highest revenue."""
     wh = _wh(spark, source_dir)
     return A.top_products(wh.fact_sales, wh.dim_products, n)
 
 
 def ranked_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n product names with the highest revenue, ranked."""
     wh = _wh(spark, source_dir)
     return A.ranked_products(wh.fact_sales, wh.dim_products, n)
 
 
 def bottom_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n product names with the lowest revenue."""
     wh = _wh(spark, source_dir)
     return A.bottom_products(wh.fact_sales, wh.dim_products, n)
 
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n customers with the highest revenue."""
     wh = _wh(spark, source_dir)
     return A.top_customers(wh.fact_sales, wh.dim_customers, n)
 
 
 def least_active_customers(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """The n customers with the fewest distinct orders."""
     wh = _wh(spark, source_dir)
     return A.least_active_customers(wh.fact_sales, wh.dim_customers, n)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """The n highest-revenue products of each category."""
     wh = _wh(spark, source_dir)
     return A.top_products_per_category(wh.fact_sales, wh.dim_products, n)
 
 
 def top_customers_per_country(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """The n highest-revenue customers of each country."""
     wh = _wh(spark, source_dir)
     return A.top_customers_per_country(wh.fact_sales, wh.dim_customers, n)
 
 
 def customer_revenue_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's revenue decile (1 = top tenth)."""
     return A.customer_revenue_deciles(_wh(spark, source_dir).fact_sales)
 
 
 def pareto_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by revenue with cumulative share and the 80 percent mark."""
     return A.pareto_products(_wh(spark, source_dir).fact_sales)
 
 
 # ------------------------------------------------------------------ share
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's sales and its share of all sales as percent text."""
     wh = _wh(spark, source_dir)
     return A.category_share(wh.fact_sales, wh.dim_products)
 
 
 def product_cost_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per cost band."""
     return A.product_cost_bands(_wh(spark, source_dir).dim_products)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per VIP / Regular / New segment."""
     return A.customer_segments(_wh(spark, source_dir).fact_sales)
 
 
 def product_segments(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Sold products per performance segment."""
     return R.product_segments(product_report(spark, source_dir, as_of))
 
 
 def sales_rollup_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by country and category with subtotals and a total."""
     wh = _wh(spark, source_dir)
     return A.sales_rollup_country_category(wh.fact_sales, wh.dim_customers, wh.dim_products)
 
@@ -315,28 +362,34 @@ def sales_rollup_country_category(spark: SparkSession, source_dir: str) -> DataF
 # -------------------------------------------------------------- customers
 
 def customer_rfm(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Recency, frequency and monetary values with quintile scores."""
     return CU.customer_rfm(_wh(spark, source_dir, as_of).fact_sales, as_of)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of first-purchase month cohorts."""
     return CU.customer_cohorts(_wh(spark, source_dir).fact_sales)
 
 
 def new_vs_returning_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active customers split into new and returning."""
     return CU.new_vs_returning_by_month(_wh(spark, source_dir).fact_sales)
 
 
 def inactive_customers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Customers without a dated order in the last twelve months."""
     wh = _wh(spark, source_dir, as_of)
     return CU.inactive_customers(wh.fact_sales, wh.dim_customers, as_of)
 
 
 def customer_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest gap between a customer's order dates."""
     return CU.customer_purchase_gaps(_wh(spark, source_dir).fact_sales)
 
 
 def customer_clusters(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                       k: int = 4) -> DataFrame:
+    """Behavioural customer clusters learned with k-means."""
     return CU.customer_clusters(_wh(spark, source_dir, as_of).fact_sales, as_of, k)
 
 
@@ -354,26 +407,31 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str,
 
 
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products without any sales line."""
     wh = _wh(spark, source_dir)
     return P.unsold_products(wh.fact_sales, wh.dim_products)
 
 
 def product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:
+    """Product pairs bought together often, with lift."""
     return P.product_pairs(_wh(spark, source_dir).sales, min_orders)
 
 
 def sales_with_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the product version valid on its order date."""
     wh = _wh(spark, source_dir)
     return P.sales_with_product_version(wh.sales, wh.products)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order number with customer, date, lines and totals."""
     return P.order_totals(_wh(spark, source_dir).sales)
 
 
 # ---------------------------------------------------------------- quality
 
 def check_silver(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Named data-quality checks over the cleansed tables."""
     wh = _wh(spark, source_dir, as_of)
     closed_raw = close_versions(wh.feeds["crm_prd_info"], ["prd_key"], "prd_start_dt",
                                 "prd_end_dt", ["prd_id"])
@@ -382,35 +440,43 @@ def check_silver(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -
 
 
 def duplicate_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids with several raw records."""
     return Q.duplicate_customer_records(_wh(spark, source_dir).feeds["crm_cust_info"])
 
 
 def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once."""
     return Q.duplicate_sales_lines(_wh(spark, source_dir).feeds["crm_sales_details"])
 
 
 def sales_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines whose amount or price breaks the amount rule."""
     return Q.sales_amount_mismatches(_wh(spark, source_dir).feeds["crm_sales_details"])
 
 
 def invalid_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order-date texts that give no valid date."""
     return Q.invalid_order_dates(_wh(spark, source_dir).feeds["crm_sales_details"])
 
 
 def order_date_sequence_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order, ship and due dates out of sequence, per check."""
     return Q.order_date_sequence_violations(_wh(spark, source_dir).sales)
 
 
 def unmatched_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP customer numbers that match no CRM customer."""
     wh = _wh(spark, source_dir)
     return Q.unmatched_erp_customers(wh.customers, wh.demographics, wh.locations)
 
 
 def product_version_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product keys with inconsistent version histories."""
     return Q.product_version_checks(_wh(spark, source_dir).feeds["crm_prd_info"])
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed lines without a current product or a customer."""
     wh = _wh(spark, source_dir)
     return Q.orphan_sales(wh.sales, wh.dim_products, wh.dim_customers)
 
@@ -418,20 +484,24 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- approx
 
 def approx_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     return AP.approx_customers_by_month(_wh(spark, source_dir).sales)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line amounts."""
     wh = _wh(spark, source_dir)
     return AP.approx_line_amount_quantiles(wh.fact_sales, wh.dim_products)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products carrying at least one percent of all order lines."""
     return AP.approx_top_products(_wh(spark, source_dir).feeds["crm_sales_details"])
 
 
 def sample_fact_by_year(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
+    """Reproducible Bernoulli sample of dated fact rows."""
     return AP.sample_fact_by_year(_wh(spark, source_dir).fact_sales, fraction, seed)
 
 
