@@ -517,18 +517,21 @@ def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse the order-line feed as a stream into the cleansed sink."""
     source = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
     sink, cp = _stream_dirs(spark, "clean_sales", source)
-    return ST.stream_clean_sales(spark, source_dir, sink, cp, file_filter="crm_sales_details.parquet")
+    return ST.stream_clean_sales(spark, source_dir, sink, cp,
+                                 file_filter="crm_sales_details.parquet")
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running monthly sales maintained from the order-line stream."""
     source = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
     sink, cp = _stream_dirs(spark, "monthly_sales", source)
-    return ST.stream_monthly_sales(spark, source_dir, sink, cp, file_filter="crm_sales_details.parquet")
+    return ST.stream_monthly_sales(spark, source_dir, sink, cp,
+                                   file_filter="crm_sales_details.parquet")
 
 
 def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current record per customer id from the customer stream."""
     source = f"{source_dir.rstrip('/')}/crm_cust_info.parquet"
     sink, cp = _stream_dirs(spark, "customer_upsert", source)
-    return ST.stream_customer_upsert(spark, source_dir, sink, cp, file_filter="crm_cust_info.parquet")
+    return ST.stream_customer_upsert(spark, source_dir, sink, cp,
+                                     file_filter="crm_cust_info.parquet")
