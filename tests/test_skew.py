@@ -27,3 +27,23 @@ def test_hot_keys_bounded(spark):
     df = spark.range(10_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS k")
     hot = J.hot_keys(df, ["k"], 0.01, sample_rows=2_000)
     assert hot == {"k": ["7"]}
+
+
+def test_hot_product_third_of_lines(spark, data_dir):
+    from pyspark.sql import functions as F
+    from starloom.plans import silver as S
+    wh = Warehouse.from_dir(spark, f"{data_dir}/sf0.001")
+    hot_number = wh.dim_products.select("product_number").first()[0]
+    # Made-up skew: copy the sales so that one product carries a third of the lines.
+    sales = wh.feeds["crm_sales_details"]
+    n = sales.count()
+    extra = (sales.limit(n // 2).withColumn("sls_prd_key", F.lit(hot_number))
+             .withColumn("sls_ord_num", F.concat(F.lit("HOT"), F.col("sls_ord_num"))))
+    skewed = S.clean_sales(sales.unionByName(extra))
+    hot = J.hot_keys(skewed.withColumn("_pk", F.upper(F.rtrim("sls_prd_key"))), ["_pk"], 0.01)
+    assert hot_number.upper() in hot["_pk"]
+    small = star.build_fact_sales(skewed, wh.product_dimension, wh.customer_dimension)
+    big_p = star.Dimension(wh.dim_products, J.BROADCAST_MAX_ROWS + 1)
+    big_c = star.Dimension(wh.dim_customers, J.BROADCAST_MAX_ROWS + 1)
+    salted = star.build_fact_sales(skewed, big_p, big_c)
+    assert normalize(salted.collect()) == normalize(small.collect())
