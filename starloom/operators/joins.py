@@ -52,17 +52,20 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01,
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column,
                      right_key: Column, hot: Sequence, salts: int = 32,
-                     salt_source: Sequence[Column] = ()) -> DataFrame:
+                     salt_source: Sequence[Column] = (), how: str = "left",
+                     condition: Column | None = None) -> DataFrame:
     """Left equi-join that spreads the rows of hot keys over ``salts`` tasks.
 
     Left rows with a hot key get a salt from a hash of ``salt_source``
     (deterministic); right rows with a hot key are copied once per salt, so
     every left row still meets every matching right row exactly once.  Other
-    keys use salt 0 and join as usual.  The result has all columns of both
-    sides except the helper columns.
+    keys use salt 0 and join as usual.  ``how`` and an extra ``condition``
+    pass through to the join.  The result has all columns of both sides
+    except the helper columns.
     """
+    extra = condition if condition is not None else F.lit(True)
     if not hot:
-        return left.join(right, left_key == right_key, "left")
+        return left.join(right, (left_key == right_key) & extra, how)
     hot_lit = [F.lit(str(h)) for h in hot]
     src = list(salt_source) or [F.col(c) for c in left.columns]
     lsalt = F.when(left_key.cast("string").isin(*hot_lit),
@@ -71,5 +74,5 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column,
     rsalt = F.when(right_key.cast("string").isin(*hot_lit),
                    F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     r2 = right.withColumn("_salt_r", F.explode(rsalt))
-    joined = l2.join(r2, (left_key == right_key) & (F.col("_salt_l") == F.col("_salt_r")), "left")
-    return joined.drop("_salt_l", "_salt_r")
+    cond = (left_key == right_key) & (F.col("_salt_l") == F.col("_salt_r")) & extra
+    return l2.join(r2, cond, how).drop("_salt_l", "_salt_r")

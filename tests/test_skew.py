@@ -47,3 +47,29 @@ def test_hot_product_third_of_lines(spark, data_dir):
     big_c = star.Dimension(wh.dim_customers, J.BROADCAST_MAX_ROWS + 1)
     salted = star.build_fact_sales(skewed, big_p, big_c)
     assert normalize(salted.collect()) == normalize(small.collect())
+
+
+def test_pairs_with_a_giant_order(spark):
+    from pyspark.sql import functions as F
+    from starloom.plans.products import product_pairs
+    from starloom.sources.feeds import FEED_SCHEMAS
+    # Made-up baskets: 30 small orders over products P0..P5 and one giant
+    # order holding every product, so the giant order is a hot key.
+    rows = [(f"SO{o}", f"P{(o + i) % 6}") for o in range(30) for i in range(3)]
+    rows += [("GIANT", f"P{i}") for i in range(6)] * 40
+    sales = spark.createDataFrame(
+        [(o, p, 1, "20240101", None, None, 1, 1, None) for o, p in rows],
+        FEED_SCHEMAS["crm_sales_details"]).withColumn("sls_order_dt", F.to_date(
+            "sls_order_dt", "yyyyMMdd"))
+    got = {(r["product_a"], r["product_b"]): r["orders"]
+           for r in product_pairs(sales, min_orders=5, hot_share=0.2, salts=4).collect()}
+    baskets = {}
+    for o, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    expected = {}
+    for items in baskets.values():
+        for x in items:
+            for y in items:
+                if x < y:
+                    expected[(x, y)] = expected.get((x, y), 0) + 1
+    assert got == {k: v for k, v in expected.items() if v >= 5}
