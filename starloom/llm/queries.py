@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, simhash
+from starloom.llm import line_dedup, mixing, phrase_index, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,19 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.index_lines(docs).clean(docs).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that repeat ten consecutive words of a benchmark item."""
+    index = phrase_index.build_index(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    found = phrase_index.find_phrases(index, _table(spark, source_dir, "benchmark"), length=10)
+    hit = phrase_index.n_hit()
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 in turn takes from each document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix(docs).taken().select("doc_id", "size", "source_size", "target", "taken", "source")
