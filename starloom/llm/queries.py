@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, mixing, phrase_index, simhash
+from starloom.llm import line_dedup, mixing, phrase_index, simhash, toxicity
+
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,22 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes from each document."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Model fitted on the labelled documents that are not held out."""
+    sample = toxicity.labelled_sample(docs, labels.where(~_held_out(4, 2)))
+    return toxicity.train([text for text, _ in sample], [label for _, label in sample])
+
+
+def _held_out(parts: int, part: int):
+    """Whether a hash of the document id puts it in the part kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, _table(spark, source_dir, "labels"))
+    scored = docs.select("doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity(docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
