@@ -68,11 +68,13 @@ class LineIndex:
 
     ``parts``: stored tables of ``key``, ``doc`` (named, id) and ``refs``, the
     lines that a batch of documents added or, if negative, took away.
-    ``filters``: stored ``shard``, ``seats``, over keys held by at least
-    ``min_docs`` documents.
+    ``common``: stored ``key`` and ``last`` document of the lines that at least
+    ``min_docs`` documents hold.  ``filters``: stored ``shard``, ``seats``, over
+    the keys of ``common``.
     """
 
     parts: tuple[DataFrame, ...]
+    common: DataFrame | None = None
     filters: DataFrame | None = None
     shards: int = 1
     min_docs: int = 3
@@ -87,11 +89,8 @@ class LineIndex:
             F.explode(line_keys(F.col("row")[self.text_col], self.min_chars)).alias("key")).where("key is not null")
         return stored(lines.groupBy("key", "doc").agg((F.count("*") * sign).alias("refs")))
 
-    def common(self, among: DataFrame | None = None) -> DataFrame:
-        """Keys that at least ``min_docs`` documents hold, with the ``last`` document."""
+    def _common(self) -> DataFrame:
         refs = reduce(DataFrame.union, self.parts)
-        if among is not None:
-            refs = refs.join(among, "key", "left_semi")
         if len(self.parts) > 1:
             refs = refs.groupBy("key", "doc").agg(F.sum("refs").alias("refs")).where("refs > 0")
         return (refs.groupBy("key").agg(F.count("*").alias("docs"), F.max("doc").alias("last"))
@@ -107,16 +106,16 @@ class LineIndex:
 
     def _changed(self, part: DataFrame) -> LineIndex:
         after = replace(self, parts=(*self.parts, part))
-        if self.filters is None:
-            new = stored(after.common())
-            after = replace(after, shards=new.count() // KEYS_PER_SHARD + 1)
-            change = new.select("key", F.lit(True).alias("joins"))
-        else:  # only lines of this batch can have become common or rare
-            keys = part.select("key").distinct()
-            was, now = self.common(keys).select("key"), after.common(keys).select("key")
-            change = (now.join(was, "key", "left_anti").withColumn("joins", F.lit(True))
-                      .union(was.join(now, "key", "left_anti").withColumn("joins", F.lit(False))))
-        return replace(after, filters=stored(_updated(self.filters, change, after.shards)))
+        now = stored(after._common())
+        new, gone = now.select("key"), None
+        if self.common is None:
+            after = replace(after, shards=now.count() // KEYS_PER_SHARD + 1)
+        else:
+            new, gone = new.join(self.common, "key", "left_anti"), self.common.join(now, "key", "left_anti").select("key")
+        change = new.withColumn("joins", F.lit(True))
+        if gone is not None:
+            change = change.union(gone.withColumn("joins", F.lit(False)))
+        return replace(after, common=now, filters=stored(_updated(self.filters, change, after.shards)))
 
     def sent_filters(self) -> dict[int, bytes] | None:
         size = self.filters.agg(F.sum(F.length("seats"))).first()[0] or 0
@@ -137,7 +136,7 @@ class LineIndex:
         text = F.col("row")[self.text_col]
         maybe = keyed.select("id", "tag", F.posexplode(
             line_keys(text, self.min_chars, self.sent_filters(), self.shards)).alias("line", "key")).where("key is not null")
-        drops = (maybe.join(self.common(), "key").where(F.col("id") != F.col("last.id"))
+        drops = (maybe.join(self.common, "key").where(F.col("id") != F.col("last.id"))
                  .groupBy("id", "tag").agg(F.collect_set("line").alias("drops")))
         joined = keyed.join(drops, ["id", "tag"], "left")
         whole = F.coalesce(text, F.lit(""))

@@ -22,7 +22,7 @@ from starloom.llm.tables import stored, utf8, with_key
 
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
-_BIN_ROWS = 10_000
+_BIN_ROWS = 1_000
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -146,7 +146,7 @@ def _stream(sized: DataFrame, rows: int, seed: int) -> DataFrame:
     """Line up the documents of each source in a random order; ``start`` is the
     place of a document's first word.
 
-    Documents are dealt into bins of about 10,000, so no task orders a whole
+    Documents are dealt into bins of about 1,000, so no task orders a whole
     source; only the bins' sums are added up per source.
     """
     sized = sized.withColumn("bin", F.pmod(F.xxhash64("id", "tag", F.lit(seed)), F.lit(rows // _BIN_ROWS + 1)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, mixing, phrase_index, simhash, toxicity
+from starloom.llm import line_dedup, mixing, phrase_index, simhash, substring_dedup, toxicity, vectors
 
 TOXIC_SCORE = 0.3
 
@@ -66,3 +66,16 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity_model(docs, _table(spark, source_dir, "labels"))
     scored = docs.select("doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity(docs["text"], model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words removed from each document because a run of 35 words around them occurs elsewhere."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs, window=35).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links of each embedding to others with cosine 0.95 or more, and its group."""
+    found = vectors.near_duplicates(_table(spark, source_dir, "embeddings").select("vec_id", "embedding"), 0.95)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

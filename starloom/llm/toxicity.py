@@ -28,8 +28,10 @@ ALIKE = 0.5
 WIDTH = np.float32(0.7)
 _PUNCTUATION = string.punctuation.encode()
 _SPACED = re.compile(rb"(?<!\S)(?:[a-z] ){2,}[a-z](?!\S)")
-_CHUNK = 128
-_CACHED_WORDS = 2_000_000
+_CHUNK = 64
+_CACHED_WORDS = 1_000_000
+#: Margins by model, kept by a Python worker from one task to the next.
+_MARGINS: dict[bytes, dict[bytes, float]] = {}
 
 
 def words_of(text: str | None) -> set[bytes]:
@@ -165,7 +167,11 @@ class ToxicityModel:
     def margins(self, words: list[bytes]) -> np.ndarray:
         return _sharp(similarity(words, self.landmarks)) @ self.weights[:-1] + self.weights[-1]
 
-    def scores(self, texts, cache: dict[bytes, float]) -> np.ndarray:
+    def scores(self, texts) -> np.ndarray:
+        own = self.weights.tobytes()
+        if own not in _MARGINS:
+            _MARGINS.clear()
+        cache = _MARGINS.setdefault(own, {})
         bags = [words_of(t) for t in texts]
         new = [w for w in set().union(*bags) if w not in cache]
         if new and self.landmarks:
@@ -233,7 +239,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 32, rounds: int =
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 20_000) -> list[tuple[str, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1000, max_chars: int = 20_000) -> list[tuple[str, int]]:
     """At most ``per_class`` toxic and clean labelled texts of up to ``max_chars``
     characters, chosen by a hash of the id.  This bounds what the machine is
     fitted on; scoring covers everything."""
@@ -247,10 +253,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1500, m
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Probability that a text is toxic; null and empty texts get the lowest score."""
-    cache: dict[bytes, float] = {}
-
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores([t.decode() if t else "" for t in texts], cache))
+        return pd.Series(model.scores([t.decode() if t else "" for t in texts]))
 
     return of(utf8(text))
