@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, mixing, phrase_index, simhash, substring_dedup, toxicity, vectors
+from starloom.llm import (
+    language_model, line_dedup, mixing, phrase_index, simhash, substring_dedup, toxicity, vectors)
+from starloom.llm.tables import utf8
 
 TOXIC_SCORE = 0.3
 
@@ -79,3 +81,12 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links of each embedding to others with cosine 0.95 or more, and its group."""
     found = vectors.near_duplicates(_table(spark, source_dir, "embeddings").select("vec_id", "embedding"), 0.95)
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(~_held_out(10, 0)).select(utf8("text").alias("text")))
+    return language_model.score(docs, model).select(
+        "doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
