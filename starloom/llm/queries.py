@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    language_model, line_dedup, mixing, phrase_index, simhash, substring_dedup, toxicity, vectors)
+    html_text, language_model, line_dedup, mixing, personal_data, phrase_index, simhash, substring_dedup, toxicity, vectors)
 from starloom.llm.tables import utf8
 
 TOXIC_SCORE = 0.3
@@ -90,3 +90,16 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds mail and IP addresses, payment cards and phone numbers."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", personal_data.personal_data(docs["text"]).alias("found")).select(
+        "doc_id", "found.n_email", "found.n_ip", "found.n_card", "found.n_phone",
+        F.sha2("found.regular", 256).alias("base_sha256"), "found.spans")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return _table(spark, source_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
