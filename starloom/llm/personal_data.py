@@ -40,8 +40,9 @@ _EXAMPLES = {
          "a1b2c3d4e5f6", "= \"9f8e7d6c5b4a3f2e\"", "1234567890123456", "look at the dot", "at home", "a dot on the map", "at 5 dot 30",
          "(at) noon", "4.1 and 5.2", "1 2 3 4 5 6 7 8", "chapter 3.2.1", "100-200", "AB-1234", "123456", "20230517", "1 000 000", "at example", "@home"],
 }
-_FRAMES = ["{}", "call {} today", "the {} and", "tel. {}.", "mail: {},", "von {} und der", "de {} la.", "que {} les", "({})", "in {} we saw 3 of", "write me at {} now", "ring {} or", "or {}"]
+_FRAMES = ["{}", "call {} today", "the {} and", "tel. {}.", "mail: {},", "von {} und der", "de {} la.", "que {} les", "({})", "in {} we saw 3 of", "write me at {} now", "ring {} or {}", "{} and {}"]
 
+_DIALLED = re.compile(r"[0-9(][0-9 ()./-]+[0-9]")
 #: What a spelled-out address must have: one at, and a dot after it.
 _SPELLED = re.compile(r"\S+(\s+dot\s+\S+)*\s*(@|[(\[]at[)\]]|\bat\b)\s*[\w-]+(\s*(\.|\bdot\b|[(\[]dot[)\]])\s*[\w-]+)+", re.I)
 
@@ -118,11 +119,11 @@ def labelled_examples() -> list[tuple[list[str], list[int]]]:
     rows = []
     for number, kind in enumerate(_EXAMPLES):
         for frame, example in product(_FRAMES, _EXAMPLES[kind]):
-            before, after = frame.split("{}")
             inner = example[1:-1] if kind else example
-            text = before + inner + after
+            text = frame.replace("{}", inner)
             spans, shapes = tokens_in(text, 0, len(text))
-            inside = [bool(kind) and len(before) <= a < len(before) + len(inner) for a, _ in spans]
+            slots = [m.span() for m in re.finditer(re.escape(inner), text)] if kind else []
+            inside = [any(start <= a < end for start, end in slots) for a, _ in spans]
             rows.append((shapes, [0 if not yes else 2 * number + 1 + (i > 0 and inside[i - 1]) for i, yes in enumerate(inside)]))
     return rows
 
@@ -230,7 +231,9 @@ def field_spans(texts: list[str], taken: list[list[tuple[int, int, int]]], field
                     last += 1
                 start, end, kind = spans[begin][0], spans[last][1], KINDS.index(field.kinds[labels[begin] // 2])
                 found = texts[number][start:end]
-                right = (7 <= sum(c.isdigit() for c in found) <= 15 if KINDS[kind] == "phone" else _SPELLED.fullmatch(found))
+                alone = not texts[number][max(0, start - 1):start].isalnum() and not texts[number][end:end + 1].isalnum()
+                right = alone and (_DIALLED.fullmatch(found) and 7 <= sum(c.isdigit() for c in found) <= 15
+                                   if KINDS[kind] == "phone" else _SPELLED.fullmatch(found))
                 if right and not any(a < end and start < b for a, _, b in taken[number]):
                     out[number].append((start, kind, end))
     return out
