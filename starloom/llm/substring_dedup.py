@@ -12,8 +12,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import stored, utf8, with_key
@@ -93,9 +94,26 @@ def _repeated(texts: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarr
         if parts:
             yield _slots(parts)
 
-    counted = texts.mapInPandas(rows, _FOUND).withColumn("n", F.count("*").over(Window.partitionBy("slot")))
-    place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return counted.where("n > 1 or place < 0").groupBy("id", "tag").agg(F.collect_set(place).alias("places"))
+    again = texts.mapInPandas(rows, _FOUND).repartition("slot").mapInArrow(_met_again, "id long, tag int, place int")
+    return again.groupBy("id", "tag").agg(F.collect_set("place").alias("places"))
+
+
+def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a partition whose slot has several, or that were marked as repeated.
+
+    A partition is held as four columns of numbers; its size follows the
+    shuffle settings, as no slot gets more than one row per task.
+    """
+    held = pa.Table.from_batches(batches, pa.schema(
+        [("slot", pa.int64()), ("id", pa.int64()), ("tag", pa.int32()), ("place", pa.int32())]))
+    slots, places = held["slot"].to_numpy(), held["place"].to_numpy()
+    order = np.argsort(slots)
+    same = slots[order][1:] == slots[order][:-1]
+    kept = places < 0
+    kept[order[1:][same]] = kept[order[:-1][same]] = True
+    places = np.where(places < 0, -1 - places, places)[kept]
+    found = held.select(["id", "tag"]).filter(pa.array(kept)).append_column("place", pa.array(places, pa.int32()))
+    yield from found.to_batches()
 
 
 def repeated_windows(texts: DataFrame, window: int, period: int = 21) -> DataFrame:
@@ -113,7 +131,8 @@ def repeated_windows(texts: DataFrame, window: int, period: int = 21) -> DataFra
         if len(words) < window:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         hashes = run_hashes(words, window - reach)
-        places = np.flatnonzero(np.isin(np.arange(len(hashes)) % period, cover))
+        places = (np.arange(0, len(hashes), period)[:, None] + cover).ravel()
+        places = places[places < len(hashes)]
         return hashes[places], places
 
     def windows(words: list[bytes], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
