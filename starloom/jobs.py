@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,36 +43,43 @@ def _wh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehou
 # ------------------------------------------------------------------ loads
 
 def load_bronze(spark: SparkSession, source_dir: str,
-                loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+                loaded_at: dt.datetime = LOADED_AT, fmt: str = "parquet") -> DataFrame:
     """Validate the six feeds and replace the raw layer; (feed, rows)."""
-    return W.load_bronze(spark, source_dir, warehouse_root(spark), loaded_at)
+    return W.load_bronze(spark, source_dir, warehouse_root(spark), loaded_at, fmt)
 
 
 def load_silver(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
-                loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+                loaded_at: dt.datetime = LOADED_AT, fmt: str = "parquet") -> DataFrame:
     """Load the raw layer from ``source_dir``, then rebuild the cleansed
     layer from it; (table_name, rows) of the cleansed tables."""
+    rows = _refresh_layers(spark, source_dir, as_of, loaded_at, fmt)
+    return spark.createDataFrame([(n, df.count()) for n, df in rows.items()],
+                                 "table_name string, rows bigint")
+
+
+def _refresh_layers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                   loaded_at: dt.datetime = LOADED_AT,
+                   fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write the raw layer and, from that version, the cleansed one."""
     root = warehouse_root(spark)
-    W.load_bronze(spark, source_dir, root, loaded_at)
-    return W.load_silver(spark, root, as_of, loaded_at)
+    bronze = W.write_bronze(spark, source_dir, root, loaded_at, fmt)
+    return W.write_silver(bronze, root, as_of, loaded_at)
 
 
 def publish_gold(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
-                 materialize: bool = True) -> DataFrame:
+                 materialize: bool = True, fmt: str = "parquet") -> DataFrame:
     """Load and cleanse the feeds of ``source_dir``, then publish the star
     and reports in SQL; (object_name, rows) of the published objects."""
-    root = warehouse_root(spark)
-    W.load_bronze(spark, source_dir, root, LOADED_AT)
-    W.load_silver(spark, root, as_of, LOADED_AT)
-    return W.publish_gold(spark, root, as_of, materialize)
+    silver = _refresh_layers(spark, source_dir, as_of, LOADED_AT, fmt)
+    return W.publish_gold(spark, warehouse_root(spark), as_of, materialize, silver)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                       loaded_at: dt.datetime = LOADED_AT,
-                      materialize: bool = True) -> DataFrame:
+                      materialize: bool = True, fmt: str = "parquet") -> DataFrame:
     """Raw load, cleansing and publishing in one restartable run."""
     return W.refresh_warehouse(spark, source_dir, warehouse_root(spark), as_of, loaded_at,
-                               materialize)
+                               materialize, fmt)
 
 
 def validate_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,31 +515,36 @@ def sample_fact_by_year(spark: SparkSession, source_dir: str, fraction: float =
 
 # -------------------------------------------------------------- streaming
 
-def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    base = f"{warehouse_root(spark)}/streams/{name}-{tag}"
-    return f"{base}/sink", f"{base}/checkpoint"
+def _streamed(spark: SparkSession, source_dir: str, feed: str, name: str, run) -> DataFrame:
+    """Run a stream over a feed, one file or a folder of them, and keep its progress.
+
+    A stream reads each file once, so a file replaced under its old name
+    would be missed.  The files read so far are therefore remembered with
+    their size and time; if one has changed or gone, the stream starts anew.
+    """
+    source = f"{source_dir.rstrip('/')}/{feed}.parquet"
+    root = f"{warehouse_root(spark)}/streams"
+    own = f"{name}_{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+    files = ST.files_of(spark, source)
+    run_id = ST.unchanged_run(spark, files, root, own) or uuid.uuid4().hex
+    # As a pattern the path may be a file or a folder; a plain one must be a folder.
+    result = run(spark, f"{source[:-1]}[{source[-1]}]", f"{root}/{own}/{run_id}/sink", f"{root}/{own}/{run_id}/checkpoint")
+    ST.remember(files, run_id, root, own)
+    return result
 
 
 def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse the order-line feed as a stream into the cleansed sink."""
-    source = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
-    sink, cp = _stream_dirs(spark, "clean_sales", source)
-    return ST.stream_clean_sales(spark, source_dir, sink, cp,
-                                 file_filter="crm_sales_details.parquet")
+    return _streamed(spark, source_dir, "crm_sales_details", "clean_sales", ST.stream_clean_sales)
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running monthly sales maintained from the order-line stream."""
-    source = f"{source_dir.rstrip('/')}/crm_sales_details.parquet"
-    sink, cp = _stream_dirs(spark, "monthly_sales", source)
-    return ST.stream_monthly_sales(spark, source_dir, sink, cp,
-                                   file_filter="crm_sales_details.parquet")
+    return _streamed(spark, source_dir, "crm_sales_details", "monthly_sales",
+                     ST.stream_monthly_sales)
 
 
 def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current record per customer id from the customer stream."""
-    source = f"{source_dir.rstrip('/')}/crm_cust_info.parquet"
-    sink, cp = _stream_dirs(spark, "customer_upsert", source)
-    return ST.stream_customer_upsert(spark, source_dir, sink, cp,
-                                     file_filter="crm_cust_info.parquet")
+    return _streamed(spark, source_dir, "crm_cust_info", "customer_upsert",
+                     ST.stream_customer_upsert)

@@ -109,19 +109,21 @@ def reconcile_amounts(df: DataFrame, amount: str, quantity: str, price: str) ->
     steps).  Amount: ``quantity * |price|`` truncated to an integer when
     both are present, else the raw amount when positive, else NULL.
     Price: the raw price when positive, else ``amount div quantity`` as
-    integers (NULL for a NULL part or a zero quantity).
+    integers (NULL for a NULL part or a zero quantity).  A value too large
+    for its column becomes NULL, so one bad line can't stop a load.
     """
     a, q, p = F.col(amount), F.col(quantity), F.col(price)
     types = dict(df.dtypes)
-    new_amount = (F.when(q.isNotNull() & p.isNotNull(), (q * F.abs(p)).cast(types[amount]))
+    new_amount = (F.when(q.isNotNull() & p.isNotNull(), (q * F.abs(p)).try_cast(types[amount]))
                   .when(a > 0, a))
-    new_price = F.when(p > 0, p).otherwise(C.int_div(a, q).cast(types[price]))
+    new_price = F.when(p > 0, p).otherwise(C.int_div(a, q).try_cast(types[price]))
     return df.withColumns({amount: new_amount, price: new_price})
 
 
 def stamp_load(df: DataFrame, loaded_at: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
     """Add the load time as a TIMESTAMP_NTZ audit column."""
-    return df.withColumn(col, F.lit(loaded_at).cast(T.TimestampNTZType()))
+    # Written as text: a datetime literal would pass through the local time zone.
+    return df.withColumn(col, F.lit(loaded_at.isoformat(sep=" ")).cast(T.TimestampNTZType()))
 
 
 def contract_violations(df: DataFrame, required: Sequence[str],

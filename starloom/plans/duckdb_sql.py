@@ -663,8 +663,6 @@ UNION ALL SELECT 'gold', object_name, rows FROM ({PUBLISH_GOLD_SQL}) g"""
 
 # Queries over the star: name -> statement tail.
 _STAR_QUERIES = {
-    "clean_customers": "SELECT * FROM clean_customers",
-    "clean_products": "SELECT * FROM clean_products",
     "clean_sales": "SELECT * FROM clean_sales",
     "clean_demographics": "SELECT * FROM clean_demographics",
     "clean_locations": "SELECT * FROM clean_locations",
@@ -723,7 +721,6 @@ _STAR_QUERIES = {
     "price_history": PRICE_HISTORY_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "stream_clean_sales": "SELECT * FROM clean_sales",
-    "stream_customer_upsert": "SELECT * FROM clean_customers",
     "stream_monthly_sales": STREAM_MONTHLY_SALES_SQL,
     "load_bronze": LOAD_BRONZE_SQL,
     "load_silver": LOAD_SILVER_SQL,
@@ -747,6 +744,11 @@ _NEEDS_MONTHLY = {"rolling_three_month_sales": ROLLING_THREE_MONTH_SALES_SQL,
                   "month_over_month_growth": MONTH_OVER_MONTH_GROWTH_SQL}
 
 
+def raw_statements() -> dict[str, str]:
+    """Statements that need nothing but the raw tables."""
+    return dict(_RAW_QUERIES)
+
+
 def statements(as_of: str = AS_OF) -> dict[str, str]:
     """Full DuckDB statements keyed by query name."""
     out = {name: with_star(sql, as_of) for name, sql in _STAR_QUERIES.items()}

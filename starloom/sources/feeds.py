@@ -1,6 +1,6 @@
 """The six raw feeds: declared schemas, load contracts and readers.
 
-Feeds bind by position to a declared schema and are never inferred.  A feed
+Feeds bind to a declared schema, Parquet by name and text by position.  A feed
 can arrive as Parquet (already typed) or as comma-separated text with one
 header row; both land in the same typed columns.
 """
@@ -78,27 +78,21 @@ def feed_contract(name: str, schema: T.StructType | None = None) -> FeedContract
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind columns by position to the declared names and types.
+    """Bind Parquet columns by name to the declared names and types.
 
-    Parquet feeds already carry types; the casts are no-ops there and only
-    pin the declared layout (for example a wider integer) when a producer
-    wrote a compatible but different type.
+    Parquet names its columns, so their order doesn't matter; a missing one
+    fails the read and further ones are left out.  The casts pin the declared
+    layout where a producer wrote a compatible type.
     """
-    if len(df.columns) < len(schema.fields):
-        raise ValueError(
-            f"feed has {len(df.columns)} columns, {len(schema.fields)} declared")
-    cols = []
-    for src, fld in zip(df.columns, schema.fields):
-        c = F.col(f"`{src}`")
-        if df.schema[src].dataType != fld.dataType:
-            c = c.cast(fld.dataType)
-        cols.append(c.alias(fld.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"feed lacks the columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType,
               fmt: str = "parquet") -> DataFrame:
-    """Typed, positional scan of one feed.
+    """Typed scan of one feed.
 
     ``fmt='csv'`` reads comma-separated text from row 2: padding is kept,
     an empty field is NULL, quotes are ordinary characters and a malformed

@@ -1,47 +1,83 @@
 """Table sink: full refresh of a layer table stored as Parquet.
 
-Tables live at ``<root>/<layer>/<name>`` and are registered in the catalog
-as ``<layer>.<name>`` so SQL can query them by name.  A refresh overwrites
-the folder; running it again with the same input gives the same table, so
-a job stopped midway is repaired by simply running it again.
+Every refresh writes a new version under ``<root>/<layer>/<name>/data`` and,
+once it is complete, one log row under ``versions``.  Readers take the newest
+logged version, so runs that overlap don't touch each other's files and a run
+stopped midway leaves the old table readable.  Old versions stay until the
+owner of the warehouse removes them.  Tables are registered in the catalog as
+``<layer>.<name>``.
 """
 
 from __future__ import annotations
 
+import json
+import threading
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_REGISTERING = threading.Lock()
+_LOG = "layout string, written long, run string"
 
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def register_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    """Point the catalog table ``layer.name`` at ``path`` and refresh its
-    cached file listing.
+def register_table(spark: SparkSession, layer: str, name: str, path: str,
+                   schema: T.StructType) -> None:
+    """Point the catalog table ``layer.name`` at ``path``.
 
-    The table is external: replacing its definition when it points
-    elsewhere drops only catalog metadata, never files.
+    The table is external: replacing its definition drops only catalog
+    metadata, never files.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     qualified = f"`{layer}`.`{name}`"
-    if spark.catalog.tableExists(f"{layer}.{name}"):
-        location = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
-                    .where("col_name = 'Location'").collect())
-        if location and location[0]["data_type"].rstrip("/") != path.rstrip("/") \
-                and not location[0]["data_type"].rstrip("/").endswith(path.rstrip("/")):
-            spark.sql(f"DROP TABLE {qualified}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
-
-
-def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Replace the table's contents with ``df``; return the rows written."""
+    with _REGISTERING:  # threads of one program share the catalog
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        if (spark.catalog.tableExists(qualified)
+                and spark.table(qualified).schema.simpleString() != schema.simpleString()):
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
+
+
+def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write ``df`` as the table's new version; return that version, whatever
+    other runs write meanwhile."""
     spark = df.sparkSession
-    path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    register_table(spark, layer, name, path)
-    return spark.read.parquet(path).count()
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    table = table_path(root, layer, name)
+    path = f"{table}/data/{run}"
+    df.write.parquet(path)
+    log = spark.range(1).select(F.lit(df.schema.json()).alias("layout"),
+                                F.lit(time.time_ns()).alias("written"))
+    log.coalesce(1).write.parquet(f"{table}/versions/run={run}")
+    register_table(spark, layer, name, path, df.schema)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def has_table(spark: SparkSession, root: str, layer: str, name: str) -> bool:
+    """Whether a complete version exists."""
+    try:
+        log = spark.read.schema(_LOG).parquet(f"{table_path(root, layer, name)}/versions")
+        return not log.isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, layer, name))
+    """The newest complete version, with the schema it was written with."""
+    table = table_path(root, layer, name)
+    newest = (spark.read.schema(_LOG).parquet(f"{table}/versions")
+              .orderBy(F.desc("run")).first())
+    if newest is None:
+        raise FileNotFoundError(f"no complete version of {layer}.{name} under {root}")
+    schema = T.StructType.fromJson(json.loads(newest["layout"]))
+    return spark.read.schema(schema).parquet(f"{table}/data/{newest['run']}")

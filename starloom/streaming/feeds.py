@@ -16,22 +16,41 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions import columns as C
 from starloom.plans import silver as S
 from starloom.sources.feeds import FEED_SCHEMAS
+from starloom.sources.tables import full_refresh, has_table, read_table
 
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: str,
-                     max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream with the feed's
-    declared schema; ``file_filter`` (a glob on file names) selects the
-    feed's files when the folder holds other feeds too."""
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder``, or a single file, as a stream
+    with the feed's declared schema."""
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(folder)
 
 
+def files_of(spark: SparkSession, source: str) -> DataFrame:
+    """Path, size and change time of a feed's files."""
+    meta = F.col("_metadata")
+    return spark.read.parquet(source).select(
+        meta["file_path"].alias("path"), meta["file_size"].alias("size"),
+        meta["file_modification_time"].alias("changed")).distinct()
+
+
+def remember(files: DataFrame, run_id: str, root: str, name: str) -> None:
+    full_refresh(files.withColumn("run_id", F.lit(run_id)), root, "stream_files", name)
+
+
+def unchanged_run(spark: SparkSession, files: DataFrame, root: str, name: str) -> str | None:
+    """The last run's id if all files it read are still as they were."""
+    if not has_table(spark, root, "stream_files", name):
+        return None
+    before = read_table(spark, root, "stream_files", name)
+    gone = before.join(files, ["path", "size", "changed"], "left_anti")
+    last = before.select("run_id").first()
+    return last["run_id"] if last and gone.isEmpty() else None
+
+
 def _run(query: StreamingQuery) -> None:
     """Run to the end of the available input (availableNow trigger)."""
     query.awaitTermination()
@@ -51,11 +70,9 @@ def start_clean_sales(stream: DataFrame, sink: str, checkpoint: str) -> Streamin
 
 
 def stream_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None,
-                       file_filter: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the cleansing stream over everything available; return the sink."""
-    stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger,
-                              file_filter)
+    stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger)
     _run(start_clean_sales(stream, sink, checkpoint))
     return spark.read.parquet(sink)
 
@@ -112,12 +129,12 @@ def monthly_sales_from_changelog(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None,
-                         file_filter: str | None = None) -> DataFrame:
-    stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger,
-                              file_filter)
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger)
     _run(start_monthly_sales(stream, sink, checkpoint))
-    return monthly_sales_from_changelog(spark, sink)
+    # The merged totals are a table of their own, next to the change log.
+    return full_refresh(monthly_sales_from_changelog(spark, sink), sink + "_tables", "streams",
+                        "monthly_sales").orderBy("month")
 
 
 # ------------------------------------------------------- customer upsert
@@ -146,9 +163,8 @@ def customers_from_changelog(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_customer_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None,
-                           file_filter: str | None = None) -> DataFrame:
-    stream = read_feed_stream(spark, source, "crm_cust_info", max_files_per_trigger,
-                              file_filter)
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = read_feed_stream(spark, source, "crm_cust_info", max_files_per_trigger)
     _run(start_customer_upsert(stream, sink, checkpoint))
-    return customers_from_changelog(spark, sink)
+    return full_refresh(customers_from_changelog(spark, sink), sink + "_tables", "streams",
+                        "current_customers")

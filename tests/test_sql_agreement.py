@@ -20,8 +20,13 @@ def folder(request, data_dir):
 
 
 @pytest.fixture(scope="module")
-def con(folder):
-    return duck(folder)
+def con(spark, folder, tmp_path_factory):
+    con = duck(folder)
+    for name in ("clean_customers", "clean_products"):
+        path = str(tmp_path_factory.mktemp("clean") / name)
+        getattr(jobs, name)(spark, folder).drop("dwh_create_date").write.parquet(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}/*.parquet'")
+    return con
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.plans import silver as S
 from starloom.sources.feeds import FEED_SCHEMAS, read_feed
 from starloom.streaming import feeds as ST
@@ -91,3 +92,25 @@ def test_customer_upsert_stream(spark, data_dir, scratch_dir):
     expected = S.clean_customers(raw)
     assert got.columns == expected.columns
     assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_stream_jobs_read_feeds_delivered_as_folders(spark, data_dir, scratch_dir):
+    """Part files are all read; a replaced feed is read anew, an unchanged one isn't repeated."""
+    for feed in ("crm_sales_details", "crm_cust_info"):
+        whole = read_feed(spark, f"{data_dir}/sf0.001/{feed}.parquet", FEED_SCHEMAS[feed])
+        whole.limit(50).repartition(2).write.parquet(f"{scratch_dir}/{feed}.parquet")
+    assert jobs.stream_clean_sales(spark, scratch_dir).count() == 50
+    for feed in ("crm_sales_details", "crm_cust_info"):
+        whole = read_feed(spark, f"{data_dir}/sf0.001/{feed}.parquet", FEED_SCHEMAS[feed])
+        whole.repartition(3).write.mode("overwrite").parquet(f"{scratch_dir}/{feed}.parquet")
+    for _ in range(2):
+        for name, feed, batch in (("stream_clean_sales", "crm_sales_details", S.clean_sales),
+                                  ("stream_customer_upsert", "crm_cust_info", S.clean_customers)):
+            expected = batch(read_feed(spark, f"{scratch_dir}/{feed}.parquet", FEED_SCHEMAS[feed]))
+            got = getattr(jobs, name)(spark, scratch_dir)
+            assert normalize(got.collect()) == normalize(expected.collect())
+
+
+def test_stream_job_reads_a_single_file(spark, data_dir):
+    expected = jobs.clean_sales(spark, f"{data_dir}/sf0.001").count()
+    assert jobs.stream_clean_sales(spark, f"{data_dir}/sf0.001").count() == expected

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.cleanse import reconcile_amounts, stamp_load
 from starloom.plans import warehouse as W
 from starloom.sources.feeds import FEED_NAMES, FEED_SCHEMAS, read_feed
+from starloom.sources.tables import full_refresh, read_table
 from tests.compare import normalize
 
 AS_OF = dt.date(2026, 1, 1)
@@ -24,12 +29,12 @@ def test_refresh_twice_gives_same_tables(spark, data_dir, scratch_dir):
     src = f"{data_dir}/sf0.001"
     root = os.path.join(scratch_dir, "wh")
     first = W.refresh_warehouse(spark, src, root, AS_OF, LOADED, materialize=True).collect()
-    snapshot = {n: normalize(spark.read.parquet(f"{root}/silver/{n}").collect())
+    snapshot = {n: normalize(read_table(spark, root, "silver", n).collect())
                 for n in FEED_NAMES}
     second = W.refresh_warehouse(spark, src, root, AS_OF, LOADED, materialize=True).collect()
     assert normalize(first) == normalize(second)
     for n in FEED_NAMES:
-        assert normalize(spark.read.parquet(f"{root}/silver/{n}").collect()) == snapshot[n]
+        assert normalize(read_table(spark, root, "silver", n).collect()) == snapshot[n]
     layers = {}
     for r in first:
         layers.setdefault(r["layer"], {})[r["object_name"]] = r["rows"]
@@ -42,7 +47,7 @@ def test_refresh_twice_gives_same_tables(spark, data_dir, scratch_dir):
             assert layers["silver"][n] == raw
     # Gold names answer SQL.
     assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == layers["gold"]["fact_sales"]
-    stamp = spark.read.parquet(f"{root}/bronze/crm_cust_info").select(
+    stamp = read_table(spark, root, "bronze", "crm_cust_info").select(
         F.max("dwh_create_date")).first()[0]
     assert stamp == LOADED
 
@@ -58,8 +63,8 @@ def test_restart_after_partial_run(spark, data_dir, scratch_dir):
     b = W.refresh_warehouse(spark, src, root_b, AS_OF, LOADED, materialize=True).collect()
     assert normalize(a) == normalize(b)
     for n in FEED_NAMES:
-        assert (normalize(spark.read.parquet(f"{root_a}/silver/{n}").collect())
-                == normalize(spark.read.parquet(f"{root_b}/silver/{n}").collect()))
+        assert (normalize(read_table(spark, root_a, "silver", n).collect())
+                == normalize(read_table(spark, root_b, "silver", n).collect()))
 
 
 def test_views_when_not_materialized(spark, data_dir, scratch_dir):
@@ -127,3 +132,63 @@ def test_enforce_contract_object(spark):
     bad = spark.createDataFrame([(None,), ("abcd",)], schema)
     with pytest.raises(W.ContractViolation, match="code"):
         W.enforce_contract(bad, contract)
+
+
+def test_overlapping_loads_both_succeed(spark, data_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+
+    def load(_):
+        return normalize(W.refresh_warehouse(spark, f"{data_dir}/sf0.001", root, AS_OF, LOADED,
+                                             materialize=True).collect())
+
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(load, range(2))
+    assert first == second
+    assert len(first) == 17
+
+
+def test_unfinished_version_is_not_read(spark, scratch_dir):
+    done = full_refresh(spark.range(3), scratch_dir, "layer", "numbers")
+    assert done.count() == 3
+    # Made-up leftovers of a run that stopped before it logged its version.
+    spark.range(5).write.parquet(f"{scratch_dir}/layer/numbers/data/99999999999999999999-stopped")
+    assert read_table(spark, scratch_dir, "layer", "numbers").count() == 3
+
+
+def test_parquet_binds_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "erp_loc_a101.parquet")
+    spark.createDataFrame([("DE", "CU-1")], "cntry string, cid string").write.parquet(path)
+    assert read_feed(spark, path, FEED_SCHEMAS["erp_loc_a101"]).first().asDict() == {
+        "cid": "CU-1", "cntry": "DE"}
+    with pytest.raises(ValueError, match="bdate"):
+        read_feed(spark, path, FEED_SCHEMAS["erp_cust_az12"])
+
+
+def test_load_time_ignores_the_local_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamped = stamp_load(spark.range(1), LOADED).select(F.col("dwh_create_date").cast("string"))
+        assert stamped.first()[0] == "2026-01-01 06:30:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_oversized_values_become_null(spark):
+    # Made-up lines: an amount and a price beyond what their columns hold.
+    lines = spark.createDataFrame([(None, 3000, Decimal("9999999.00")), (200_000_000, 1, None)],
+                                  "amount int, quantity int, price decimal(10,2)")
+    got = [tuple(r) for r in reconcile_amounts(lines, "amount", "quantity", "price").collect()]
+    assert got == [(None, 3000, Decimal("9999999.00")), (200_000_000, 1, None)]
+
+
+def test_csv_load_equals_parquet_load(spark, data_dir, scratch_dir):
+    source, root = os.path.join(scratch_dir, "csv"), os.path.join(scratch_dir, "wh")
+    for n in FEED_NAMES:
+        df = read_feed(spark, f"{data_dir}/sf0.001/{n}.parquet", FEED_SCHEMAS[n])
+        df.write.options(header=True, quote="", ignoreLeadingWhiteSpace=False,
+                         ignoreTrailingWhiteSpace=False).csv(f"{source}/{n}.csv")
+    a = W.refresh_warehouse(spark, source, root, AS_OF, LOADED, materialize=True, fmt="csv")
+    b = W.refresh_warehouse(spark, f"{data_dir}/sf0.001", root, AS_OF, LOADED, materialize=True)
+    assert normalize(a.collect()) == normalize(b.collect())
