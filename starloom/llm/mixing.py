@@ -251,7 +251,7 @@ def _cut(text: bytes, pieces: list[dict]) -> list[str]:
 def mixed_text(docs: DataFrame, plan: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write out a mix of ``docs``: ``shard``, ``place``, ``doc_id``, ``source``, ``text``,
     dealt and sorted by shard and place."""
-    wanted = plan.pieces.join(plan.documents, ["number", "start"]).groupBy("id", "tag").agg(
+    wanted = plan.pieces.join(plan.documents.where("size > 0"), ["number", "start"]).groupBy("id", "tag").agg(
         F.collect_list(F.struct("shard", "place", "doc_id", "source", "first", "words")).alias("pieces"))
     texts = with_key(docs, id_col, text_col).select("id", "tag", utf8(F.col("row")[text_col]).alias("text")).dropDuplicates(["id", "tag"])
 

@@ -8,6 +8,7 @@ shifted positions of the next rarest word, and so on.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,7 +45,7 @@ def _segment(rows: list[tuple], gap: int) -> dict:
     flat = np.concatenate(ids)
     places = np.concatenate([np.arange(d["n_words"], dtype=np.int32) + d["start"] for d in docs])
     order = np.argsort(flat, kind="stable")
-    return {"segment": f"{docs[0]['id']}.{docs[0]['tag']}", "docs": docs, "words": list(numbers),
+    return {"segment": uuid.uuid4().hex, "docs": docs, "words": list(numbers),
             "ends": np.cumsum(np.bincount(flat, minlength=len(numbers))).astype(np.int32), "places": places[order]}
 
 
@@ -119,7 +120,9 @@ class Phrases:
 def _near(found: np.ndarray, others: np.ndarray, slack: int) -> np.ndarray:
     """Which sorted places have another one within ``slack``."""
     after = np.searchsorted(others, found - slack)
-    return others[np.minimum(after, len(others) - 1)] - found <= slack if len(others) else np.zeros(len(found), bool)
+    inside = after < len(others)
+    inside[inside] = others[after[inside]] - found[inside] <= slack
+    return inside
 
 
 def _hits(row: dict, phrases: Phrases, slack: int) -> Iterator[tuple]:

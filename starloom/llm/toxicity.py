@@ -78,6 +78,8 @@ def similarity(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     decayed by the gaps in both words.
     """
     out = np.zeros((len(words), len(landmarks)), dtype=np.float32)
+    if not out.size:
+        return out
     marks = _codes(landmarks).T
     size, count = marks.shape
     # By byte value: where it matches each landmark, and the decayed sums on both sides.
