@@ -1,38 +1,24 @@
 """Dense 1..N numbering in a global sort order, without a single partition.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Here rows are cut into ordered buckets, numbered inside their bucket and
-shifted by the running total of the bucket sizes (a table of at most
-``max_buckets`` rows, broadcast).  Two ways to cut buckets:
-
-- ``range``: ``repartitionByRange`` samples the sort keys and routes rows by
-  binary search in the JVM; each partition is sorted and tagged with
-  ``monotonically_increasing_id`` and the result is pinned with a reliable
-  ``checkpoint()`` (in the cluster's ``spark.checkpoint.dir``), so the
-  bucket sizes and the numbering read the same partitions.
-- ``tree``: boundaries from a small sample become a balanced comparison
-  expression on a short sort-key prefix; the bucket is then a pure function
-  of the row, so no checkpoint is needed.  Planning cost grows with the
-  number of buckets, so this path uses fewer, larger buckets.
-
-``auto`` takes ``range`` when a checkpoint folder is configured.
+Here rows are range-partitioned on the sort key into as many buckets as their
+number asks for, sorted and numbered inside their bucket, and shifted by the
+running total of the bucket sizes (one row per bucket, broadcast).  Both the
+rows and their buckets are pinned with a reliable ``checkpoint()`` in the
+cluster's ``spark.checkpoint.dir``: the rows are computed once, and a lost
+executor cannot change a number.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.session import checkpoint_dir
 
-INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-NUMERIC = (*INTEGRAL, T.FloatType, T.DoubleType, T.DecimalType)
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -65,71 +51,9 @@ def _as_keys(order: Sequence[SortKey | str]) -> list[SortKey]:
     return [k if isinstance(k, SortKey) else asc(k) for k in order]
 
 
-def _comparable_fields(df: DataFrame, keys: list[SortKey]) -> list[tuple[str, Column]]:
-    """Fields whose plain ascending, NULL-lowest struct order equals the
-    requested order: a NULL-placement flag, then the value (negated for a
-    descending numeric or date column)."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = []
-    for i, k in enumerate(keys):
-        c = F.col(k.name)
-        flag = c.isNotNull() if k.nulls_first_ else c.isNull()
-        fields.append((f"f{i}", flag))
-        t = types[k.name]
-        if k.ascending:
-            v = c
-        elif isinstance(t, INTEGRAL):
-            # ~x = -x - 1 reverses the order and cannot overflow.
-            v = F.bitwise_not(c)
-        elif isinstance(t, NUMERIC):
-            v = -c
-        elif isinstance(t, T.DateType):
-            v = F.bitwise_not(F.unix_date(c))
-        else:
-            raise ValueError(f"descending order needs a numeric or date column: {k.name}")
-        fields.append((f"v{i}", v))
-    return fields
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries <= key, by a balanced comparison tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_expr(key, bounds, lo, mid)).otherwise(
-        _bucket_expr(key, bounds, mid + 1, hi))
-
-
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    try:
-        checkpoint_dir(df.sparkSession)
-        return True
-    except RuntimeError:
-        return False
-
-
 LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
-def _range_numbering(df: DataFrame, sort_cols: list[Column], buckets: int, out_col: str,
-                     running_sum: tuple[str, str] | None) -> DataFrame:
-    ranged = (df.repartitionByRange(buckets, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    pinned = ranged.checkpoint(eager=True)
-    pid = F.shiftright(F.col("_mid"), LOCAL_BITS)
-    local = F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
-    tagged = pinned.withColumn("_bucket", pid).withColumn("_rn", local + 1)
-    aggs = [F.count(F.lit(1)).alias("_cnt")]
-    if running_sum:
-        val, _ = running_sum
-        aggs.append(F.sum(F.col(val)).alias("_bsum"))
-        w = Window.partitionBy("_bucket").orderBy("_mid").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        tagged = tagged.withColumn("_rs", F.sum(F.col(val)).over(w))
-    sizes = pinned.groupBy(pid.alias("_bucket")).agg(*aggs)
-    return _apply_offsets(tagged, sizes, out_col, running_sum).drop("_mid")
-
-
 def _apply_offsets(numbered: DataFrame, sizes: DataFrame, out_col: str,
                    running_sum: tuple[str, str] | None) -> DataFrame:
     """Shift in-bucket numbers (and running sums) by earlier buckets' totals."""
@@ -137,7 +61,7 @@ def _apply_offsets(numbered: DataFrame, sizes: DataFrame, out_col: str,
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
     if running_sum:
         offsets = offsets.withColumn("_soff", F.sum("_bsum").over(prior))
-    # One row per bucket: a proven small bound, so broadcasting is safe.
+    # One row per bucket of millions of rows, so broadcasting is safe.
     out = numbered.join(F.broadcast(offsets), "_bucket")
     out = out.withColumn(out_col, F.col("_off") + F.col("_rn"))
     if running_sum:
@@ -151,74 +75,37 @@ def _apply_offsets(numbered: DataFrame, sizes: DataFrame, out_col: str,
 
 def global_row_number(df: DataFrame, order: Sequence[SortKey | str], out_col: str,
                       running_sum: tuple[str, str] | None = None,
-                      rows_per_bucket: int = 2_000_000, max_buckets: int = 1024,
-                      sample_per_bucket: int = 20, seed: int = 7,
-                      bucket_prefix: int = 2, method: str = "auto",
-                      tree_max_buckets: int = 64,
+                      rows_per_bucket: int = 2_000_000,
                       rows: int | None = None) -> tuple[DataFrame, int]:
     """Add ``out_col`` = 1..N in ``order``; return the frame and N.
 
     ``running_sum=(value_col, out)`` also adds the cumulative sum of
     ``value_col`` over rows 1..this row (NULLs add nothing).  Rows equal in
-    the whole sort key get consecutive numbers in an unspecified order.
-    A row count runs while building the plan unless the caller passes the
-    known count as ``rows``.  Up to ``rows_per_bucket``
-    rows one ordered window numbers everything.  Above it, ``method`` picks
-    the bucketing (see the module notes): ``range`` checkpoints the
-    range-partitioned rows; ``tree`` samples about ``sample_per_bucket``
-    keys per bucket and cuts buckets on the first ``bucket_prefix`` sort
-    columns (rows equal there share a bucket, which keeps the order), so
-    choose a prefix that is close to unique.
+    the whole sort key get consecutive numbers in an unspecified order and
+    may lie in several buckets.  Pass ``rows``, the row count, if ``df`` is
+    already checkpointed; it is then not stored a second time.
     """
-    keys = _as_keys(order)
-    sort_cols = [k.column() for k in keys]
-    n = df.count() if rows is None else rows
-    if method == "auto":
-        method = "range" if _has_checkpoint_dir(df) else "tree"
-    cap = max_buckets if method == "range" else min(max_buckets, tree_max_buckets)
-    buckets = min(cap, max(1, math.ceil(n / rows_per_bucket)))
-
-    if buckets <= 1:
-        # At most rows_per_bucket rows: one ordered partition is fine.
-        w = Window.orderBy(*sort_cols)
-        out = df.withColumn(out_col, F.row_number().over(w).cast("long"))
-        if running_sum:
-            val, name = running_sum
-            out = out.withColumn(name, F.sum(F.col(val)).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out, n
-
-    if method == "range":
-        return _range_numbering(df, sort_cols, buckets, out_col, running_sum), n
-
-    fields = _comparable_fields(df, keys[:max(1, bucket_prefix)])
-    key = F.struct(*[c.alias(nm) for nm, c in fields])
-    keyed = df.withColumn("_sortkey", key)
-    fraction = min(1.0, sample_per_bucket * buckets / max(n, 1))
-    sample = (keyed.select("_sortkey").sample(False, fraction, seed)
-              .orderBy("_sortkey").collect())
-    struct_type = keyed.schema["_sortkey"].dataType
-    step = len(sample) / buckets
-    picked = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]["_sortkey"]
-        if not picked or tuple(row) != tuple(picked[-1]):
-            picked.append(row)
-    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                         for v, f in zip(tuple(b), struct_type.fields)]) for b in picked]
-
-    tagged = keyed.withColumn("_bucket", _bucket_expr(F.col("_sortkey"), bounds, 0,
-                                                      len(bounds))).drop("_sortkey")
-    w = Window.partitionBy("_bucket").orderBy(*sort_cols)
-    numbered = tagged.withColumn("_rn", F.row_number().over(w).cast("long"))
+    checkpoint_dir(df.sparkSession)
+    if rows is None:
+        df = df.checkpoint()
+        rows = df.count()
+    sort_cols = [*(k.column() for k in _as_keys(order)), F.col("_tie")]
+    pinned = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(rows // rows_per_bucket + 1, *sort_cols)
+              .sortWithinPartitions(*sort_cols).drop("_tie")
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    bucket = F.shiftright(F.col("_mid"), LOCAL_BITS)
+    numbered = pinned.withColumn("_bucket", bucket).withColumn(
+        "_rn", F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)) + 1)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if running_sum:
-        val, name = running_sum
-        numbered = numbered.withColumn("_rs", F.sum(F.col(val)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        aggs.append(F.sum(F.col(val)).alias("_bsum"))
-    sizes = tagged.groupBy("_bucket").agg(*aggs)
-    return _apply_offsets(numbered, sizes, out_col, running_sum), n
+        value = running_sum[0]
+        aggs.append(F.sum(value).alias("_bsum"))
+        so_far = Window.partitionBy("_bucket").orderBy("_mid").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        numbered = numbered.withColumn("_rs", F.sum(value).over(so_far))
+    sizes = pinned.groupBy(bucket.alias("_bucket")).agg(*aggs)
+    return _apply_offsets(numbered, sizes, out_col, running_sum).drop("_mid"), rows
 
 
 def ntile_expr(position: Column, n: int, tiles: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import columns as C
 from starloom.operators.keys import asc, desc, global_ntile, global_row_number
+from starloom.session import checkpoint_dir
 
 COST_BANDS = [(100, "Below 100"), (500, "100-500"), (1000, "500-1000")]
 COST_BAND_TOP = "Above 1000"
@@ -369,8 +370,11 @@ def pareto_products(fact: DataFrame, share: float = 0.8) -> DataFrame:
     per_key = (fact.where(F.col("product_key").isNotNull())
                .groupBy("product_key").agg(_sum_long("sales_amount").alias("total_revenue"))
                .where(F.col("total_revenue").isNotNull()))
+    checkpoint_dir(fact.sparkSession)
+    per_key = per_key.checkpoint()  # numbered and summed up from one pass over the fact
     ranked, _ = global_row_number(per_key, [desc("total_revenue"), asc("product_key")],
-                                  "revenue_rank", running_sum=("total_revenue", "_cum"))
+                                  "revenue_rank", running_sum=("total_revenue", "_cum"),
+                                  rows=per_key.count())
     # The grand total is one number: a scalar subquery, evaluated once.
     out = ranked.withColumn("_total", per_key.agg(F.sum("total_revenue")).scalar())
     cum_share = C.ratio("_cum", "_total")

@@ -1,21 +1,25 @@
 """A lazily built warehouse over one set of raw feeds.
 
 Each layer is built on first use and reused by later queries in the same
-program: silver tables are cheap projections, while the keyed dimensions
-run their numbering jobs once per ``Warehouse``.
+program: silver tables are cheap projections, while the keyed dimensions are
+stored once per version of the feeds and read back by every later query.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom import __version__
 from starloom.plans import silver as S
 from starloom.plans import star
-from starloom.sources.feeds import FEED_NAMES, read_feeds
-from starloom.sources.tables import read_table
+from starloom.session import warehouse_root
+from starloom.sources.feeds import FEED_NAMES, feed_path, read_feeds
+from starloom.sources.tables import has_table, read_table, write_version
 
 # Reporting date of the bundled feeds (order dates run to the end of 2025).
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -27,7 +31,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame],
                  as_of: dt.date = DEFAULT_AS_OF,
-                 loaded_at: dt.datetime = DEFAULT_LOADED_AT):
+                 loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+                 dimension_files: list[str] | None = None):
+        self.dimension_files = dimension_files
         self.spark = spark
         self.feeds = feeds
         self.as_of = as_of
@@ -37,7 +43,8 @@ class Warehouse:
     def from_dir(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet",
                  **kwargs) -> "Warehouse":
         """Build everything from raw feeds in ``source_dir``."""
-        return cls(spark, read_feeds(spark, source_dir, fmt), **kwargs)
+        files = [feed_path(source_dir, name, fmt) for name in FEED_NAMES if name != "crm_sales_details"]
+        return cls(spark, read_feeds(spark, source_dir, fmt), dimension_files=files, **kwargs)
 
     @classmethod
     def from_gold(cls, spark: SparkSession, root: str, **kwargs) -> "Warehouse":
@@ -89,13 +96,34 @@ class Warehouse:
         return S.clean_categories(self.feeds["erp_px_cat_g1v2"])
 
     # gold
+    @cached_property
+    def _feed_version(self) -> str:
+        """Changes with any file that the dimensions are built from, the
+        reporting date and the release of this package."""
+        files = self.spark.read.format("binaryFile").load(self.dimension_files)
+        found = files.agg(F.count("path").alias("n"), F.hex(F.bit_xor(F.xxhash64(
+            "path", "length", "modificationTime"))).alias("hash")).first()
+        return f"{found['hash']}_{found['n']}_{self.as_of:%Y%m%d}_{__version__}".replace(".", "_")
+
+    def _stored_dimension(self, name: str, build: Callable[[], star.Dimension]) -> star.Dimension:
+        """The dimension as stored for these feeds, built first if it is missing."""
+        if not self.dimension_files:
+            return build()
+        root, layer = warehouse_root(self.spark), f"dimensions/{self._feed_version}"
+        if not has_table(self.spark, root, layer, name):
+            write_version(build().df, root, layer, name)
+        df = read_table(self.spark, root, layer, name)
+        return star.Dimension(df, df.count())
+
     @cached_property
     def customer_dimension(self) -> star.Dimension:
-        return star.build_dim_customers(self.customers, self.demographics, self.locations)
+        return self._stored_dimension("customers", lambda: star.build_dim_customers(
+            self.customers, self.demographics, self.locations))
 
     @cached_property
     def product_dimension(self) -> star.Dimension:
-        return star.build_dim_products(self.products, self.categories)
+        return self._stored_dimension("products", lambda: star.build_dim_products(
+            self.products, self.categories))
 
     @property
     def dim_customers(self) -> DataFrame:

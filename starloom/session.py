@@ -34,26 +34,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from ``SparkContext.setCheckpointDir`` or from the
-    ``spark.checkpoint.dir`` setting.  Jobs that cut lineage or keep
-    streaming progress need it; a missing setting is an error rather than a
-    silent fallback to a machine-local folder.
+    ``spark.checkpoint.dir`` setting.  Where neither is set, a folder in the
+    SQL warehouse is used, which a cluster shares for its managed tables.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -46,19 +46,24 @@ def register_table(spark: SparkSession, layer: str, name: str, path: str,
         spark.sql(f"REFRESH TABLE {qualified}")
 
 
-def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Write ``df`` as the table's new version; return that version, whatever
-    other runs write meanwhile."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Write ``df`` as the table's new version and log it; return its folder."""
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     table = table_path(root, layer, name)
     path = f"{table}/data/{run}"
     df.write.parquet(path)
-    log = spark.range(1).select(F.lit(df.schema.json()).alias("layout"),
-                                F.lit(time.time_ns()).alias("written"))
+    log = df.sparkSession.range(1).select(F.lit(df.schema.json()).alias("layout"),
+                                          F.lit(time.time_ns()).alias("written"))
     log.coalesce(1).write.parquet(f"{table}/versions/run={run}")
-    register_table(spark, layer, name, path, df.schema)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def full_refresh(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write ``df`` as the table's new version and register it; return that
+    version, whatever other runs write meanwhile."""
+    path = write_version(df, root, layer, name)
+    register_table(df.sparkSession, layer, name, path, df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def has_table(spark: SparkSession, root: str, layer: str, name: str) -> bool:

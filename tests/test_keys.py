@@ -33,11 +33,9 @@ ORDERS = [
 
 
 @pytest.mark.parametrize("order", ORDERS)
-@pytest.mark.parametrize("rows_per_bucket,method", [(10**9, "auto"), (100, "range"),
-                                                    (100, "tree"), (7, "range"), (7, "tree")])
-def test_matches_single_window(table, order, rows_per_bucket, method):
-    numbered, n = global_row_number(table, order, "rn", rows_per_bucket=rows_per_bucket,
-                                    max_buckets=64, method=method)
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 100, 37])
+def test_matches_single_window(table, order, rows_per_bucket):
+    numbered, n = global_row_number(table, order, "rn", rows_per_bucket=rows_per_bucket)
     assert n == 3000
     expected = table.withColumn("rn_ref", F.row_number().over(
         Window.orderBy(*[k.column() for k in order])))
@@ -47,12 +45,11 @@ def test_matches_single_window(table, order, rows_per_bucket, method):
         1, 3000, 3000)
 
 
-@pytest.mark.parametrize("rows_per_bucket,method", [(10**9, "auto"), (50, "range"),
-                                                    (50, "tree")])
-def test_running_sum(table, rows_per_bucket, method):
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 50])
+def test_running_sum(table, rows_per_bucket):
     order = [desc("c", nulls_first=False), asc("id")]
     numbered, _ = global_row_number(table, order, "rn", running_sum=("c", "cum"),
-                                    rows_per_bucket=rows_per_bucket, method=method)
+                                    rows_per_bucket=rows_per_bucket)
     w = Window.orderBy(*[k.column() for k in order]).rowsBetween(Window.unboundedPreceding, 0)
     ref = table.withColumn("cum_ref", F.sum("c").over(w))
     bad = numbered.join(ref, "id").where(~F.col("cum").eqNullSafe(F.col("cum_ref")))
@@ -68,14 +65,15 @@ def test_ntile_matches_builtin(spark, n_rows, tiles):
     assert got.join(ref, "id").where(F.col("t") != F.col("t_ref")).count() == 0
 
 
-def test_string_descending_is_rejected_by_tree(table):
-    with pytest.raises(ValueError):
-        global_row_number(table, [desc("b")], "rn", rows_per_bucket=10, method="tree")
-
-
-def test_string_descending_by_range(table):
-    numbered, _ = global_row_number(table, [desc("b"), asc("id")], "rn", rows_per_bucket=10,
-                                    method="range")
+def test_string_descending(table):
+    numbered, _ = global_row_number(table, [desc("b"), asc("id")], "rn", rows_per_bucket=100)
     ref = table.withColumn("rn_ref", F.row_number().over(
         Window.orderBy(F.desc_nulls_last("b"), "id")))
     assert numbered.join(ref, "id").where(F.col("rn") != F.col("rn_ref")).count() == 0
+
+
+def test_equal_rows_are_spread_and_numbered_once(spark):
+    same = spark.range(1000).select(F.lit(1).alias("v"))
+    numbered, _ = global_row_number(same, ["v"], "rn", rows_per_bucket=100)
+    assert sorted(r["rn"] for r in numbered.collect()) == list(range(1, 1001))
+    assert numbered.select(F.spark_partition_id().alias("p")).distinct().count() > 5
