@@ -6,73 +6,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is ever broadcast explicitly.  Above it the
-# join shuffles and AQE may still broadcast from measured runtime sizes.
-BROADCAST_MAX_ROWS = 500_000
+#: Largest table that is broadcast, by the measure of ``size_in_bytes``.
+BROADCAST_MAX_BYTES = 64 << 20
+#: Rows of one key that a single task takes; more are spread.
+ROWS_PER_TASK = 5_000_000
 
 
-def maybe_broadcast(df: DataFrame, rows: int | None = None,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is known to be small.
-
-    ``rows`` may carry a count the caller already has; otherwise one
-    counting job runs.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
+def size_in_bytes(df: DataFrame) -> int:
+    """Size of all rows: the bytes of their texts, and 16 more for every value."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long")
+             for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.agg(F.sum(sum(texts, F.lit(16 * len(df.columns)).cast("long")))).first()[0] or 0
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01,
-             sample_rows: int = 1_000_000, seed: int = 11) -> dict[str, list[str]]:
-    """Per key column, the values carrying at least ``min_share`` of the
-    rows, estimated from one sample of about ``sample_rows`` rows.
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its measured size is small."""
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
-    Values come back as strings (compare with ``col.cast('string')``).  At
-    most ``1 / min_share`` values per column qualify, so the result is
-    small by construction.  Costs a row count (a metadata-only scan when
-    nothing is filtered) and one sampling job for all columns together.
-    """
-    n = df.count()
-    if n == 0:
-        return {k: [] for k in keys}
-    frac = min(1.0, sample_rows / n)
-    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("_name"),
-                                         F.col(k).cast("string").alias("_v"))
-                                for k in keys])).alias("_p")
-    sample = df.select(*keys).sample(False, frac, seed).select(pairs).select("_p.*")
-    threshold = min_share * n * frac
-    counts = (sample.where(F.col("_v").isNotNull()).groupBy("_name", "_v").count()
-              .where(F.col("count") >= threshold))
-    out: dict[str, list[str]] = {k: [] for k in keys}
-    for row in counts.collect():
-        out[row["_name"]].append(row["_v"])
-    return out
 
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Values of ``key``, NULL included, with more rows than one task should
+    take, as ``hot`` and the number of tasks to spread them over, ``salts``.
 
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column,
-                     right_key: Column, hot: Sequence, salts: int = 32,
-                     salt_source: Sequence[Column] = (), how: str = "left",
-                     condition: Column | None = None) -> DataFrame:
-    """Left equi-join that spreads the rows of hot keys over ``salts`` tasks.
-
-    Left rows with a hot key get a salt from a hash of ``salt_source``
-    (deterministic); right rows with a hot key are copied once per salt, so
-    every left row still meets every matching right row exactly once.  Other
-    keys use salt 0 and join as usual.  ``how`` and an extra ``condition``
-    pass through to the join.  The result has all columns of both sides
-    except the helper columns.
+    Counted over all rows.  There is at most one value per ``rows_per_task`` rows.
+    """
+    tasks = F.ceil(F.col("count") / rows_per_task).cast("int")
+    return (df.groupBy(F.col(key).alias("hot")).count().where(F.col("count") > rows_per_task)
+            .select("hot", tasks.alias("salts")))
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                rows_per_task: int = ROWS_PER_TASK, salt_source: Sequence[str] = (),
+                how: str = "left", condition: Column | None = None) -> DataFrame:
+    """Equi-join that spreads the left rows of hot keys over several tasks.
+
+    Left rows with a hot key get a salt from a hash of ``salt_source`` (all
+    columns by default), so a task that runs again deals them alike; right
+    rows with a hot key are copied once per salt, so every left row still
+    meets every matching right row exactly once.  Left rows without a key
+    match nothing and are spread in the same way.  ``how`` is ``left`` or
+    ``inner``.  The result has the columns of both sides.
     """
-    extra = condition if condition is not None else F.lit(True)
-    if not hot:
-        return left.join(right, (left_key == right_key) & extra, how)
-    hot_lit = [F.lit(str(h)) for h in hot]
-    src = list(salt_source) or [F.col(c) for c in left.columns]
-    lsalt = F.when(left_key.cast("string").isin(*hot_lit),
-                   F.pmod(F.xxhash64(*src), F.lit(salts))).otherwise(0)
-    l2 = left.withColumn("_salt_l", lsalt.cast("int"))
-    rsalt = F.when(right_key.cast("string").isin(*hot_lit),
-                   F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    r2 = right.withColumn("_salt_r", F.explode(rsalt))
-    cond = (left_key == right_key) & (F.col("_salt_l") == F.col("_salt_r")) & extra
-    return l2.join(r2, cond, how).drop("_salt_l", "_salt_r")
+    hot = F.broadcast(hot_keys(left, left_key, rows_per_task))
+    salt = F.pmod(F.xxhash64(*(salt_source or left.columns)), F.col("salts")).cast("int")
+    dealt = left.join(hot, left[left_key].eqNullSafe(hot["hot"]), "left").select(
+        *left.columns, F.coalesce(salt, F.lit(0)).alias("_salt_l"))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+    copied = right.join(hot, right[right_key] == hot["hot"], "left").select(
+        *right.columns, F.explode(copies).alias("_salt_r"))
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
+    return dealt.join(copied, on if condition is None else on & condition, how).drop("_salt_l", "_salt_r")

@@ -63,11 +63,8 @@ class Warehouse:
             "locations": silver["erp_loc_a101"],
             "categories": silver["erp_px_cat_g1v2"],
         })
-        for name, attr in (("dim_customers", "customer_dimension"),
-                           ("dim_products", "product_dimension")):
-            df = read_table(spark, root, "gold", name)
-            wh.__dict__[attr] = star.Dimension(df, df.count())
-        wh.__dict__["fact_sales"] = read_table(spark, root, "gold", "fact_sales")
+        for name in ("dim_customers", "dim_products", "fact_sales"):
+            wh.__dict__[name] = read_table(spark, root, "gold", name)
         return wh
 
     # silver (no audit column: analytics never read it)
@@ -105,35 +102,25 @@ class Warehouse:
             "path", "length", "modificationTime"))).alias("hash")).first()
         return f"{found['hash']}_{found['n']}_{self.as_of:%Y%m%d}_{__version__}".replace(".", "_")
 
-    def _stored_dimension(self, name: str, build: Callable[[], star.Dimension]) -> star.Dimension:
+    def _stored_dimension(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The dimension as stored for these feeds, built first if it is missing."""
         if not self.dimension_files:
             return build()
         root, layer = warehouse_root(self.spark), f"dimensions/{self._feed_version}"
         if not has_table(self.spark, root, layer, name):
-            write_version(build().df, root, layer, name)
-        df = read_table(self.spark, root, layer, name)
-        return star.Dimension(df, df.count())
+            write_version(build(), root, layer, name)
+        return read_table(self.spark, root, layer, name)
 
     @cached_property
-    def customer_dimension(self) -> star.Dimension:
+    def dim_customers(self) -> DataFrame:
         return self._stored_dimension("customers", lambda: star.build_dim_customers(
             self.customers, self.demographics, self.locations))
 
     @cached_property
-    def product_dimension(self) -> star.Dimension:
+    def dim_products(self) -> DataFrame:
         return self._stored_dimension("products", lambda: star.build_dim_products(
             self.products, self.categories))
 
-    @property
-    def dim_customers(self) -> DataFrame:
-        return self.customer_dimension.df
-
-    @property
-    def dim_products(self) -> DataFrame:
-        return self.product_dimension.df
-
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return star.build_fact_sales(self.sales, self.product_dimension,
-                                     self.customer_dimension)
+        return star.build_fact_sales(self.sales, self.dim_products, self.dim_customers)

@@ -8,8 +8,6 @@ than one ordered partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +27,6 @@ FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "sales_amount", "quantity", "price"]
 
 
-@dataclass
-class Dimension:
-    """A keyed dimension and its row count (known from numbering)."""
-
-    df: DataFrame
-    rows: int
-
-
 def prefer_master(master: str, fallback: str, missing=MISSING_GENDER,
                   default: str = "n/a"):
     """The master value unless it is a 'missing' label, then the fallback,
@@ -53,7 +43,7 @@ def current_versions(df: DataFrame, end: str = "prd_end_dt") -> DataFrame:
 
 
 def build_dim_customers(customers: DataFrame, demographics: DataFrame,
-                        locations: DataFrame, missing=MISSING_GENDER) -> Dimension:
+                        locations: DataFrame, missing=MISSING_GENDER) -> DataFrame:
     """Cleansed CRM customers enriched with ERP birth date, gender, country.
 
     Both ERP feeds join on the customer number ignoring case and trailing
@@ -77,14 +67,14 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
         prefer_master("cst_gndr", "gen", missing).alias("gender"),
         F.col("cst_create_date").alias("create_date"),
         F.col("bdate").alias("birthdate"))
-    keyed, n = global_row_number(
+    keyed, _ = global_row_number(
         shaped, [asc("customer_id"), asc("country"), asc("gender"), asc("birthdate"),
                  asc("first_name"), asc("last_name"), asc("marital_status"),
                  asc("create_date"), asc("customer_number")], "customer_key")
-    return Dimension(keyed.select(*DIM_CUSTOMER_COLUMNS), n)
+    return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (derived end is NULL, even if they start in
     the future) with their category; keys follow (start_date,
     product_number, product_id, category, subcategory, maintenance)."""
@@ -102,27 +92,27 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> Dimension:
         F.col("prd_cost").alias("cost"),
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"))
-    keyed, n = global_row_number(
+    keyed, _ = global_row_number(
         shaped, [asc("start_date"), asc("product_number"), asc("product_id"),
                  asc("category"), asc("subcategory"), asc("maintenance"),
                  asc("product_name"), asc("category_id"), asc("cost"),
                  asc("product_line")], "product_key")
-    return Dimension(keyed.select(*DIM_PRODUCT_COLUMNS), n)
+    return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
-def _dimension_join(left: DataFrame, dim: DataFrame, rows: int, left_key: str,
-                    dim_key: str, hot: list[str]) -> DataFrame:
-    """Left join to a dimension: broadcast when its counted size is small,
-    otherwise a shuffle join that salts the ``hot`` keys (those carrying a
-    large share of the lines, such as a wholesale account or a best-selling
-    product), so no single task receives all their rows."""
-    if rows <= J.BROADCAST_MAX_ROWS:
+def _dimension_join(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
+                    broadcast_bytes: int, rows_per_task: int) -> DataFrame:
+    """Left join to a dimension: broadcast when its measured size is small,
+    otherwise a shuffle join that spreads the lines of hot keys, such as a
+    wholesale account, a best-selling product or no key at all."""
+    if J.size_in_bytes(dim) <= broadcast_bytes:
         return left.join(F.broadcast(dim), left[left_key] == dim[dim_key], "left")
-    return J.salted_left_join(left, dim, F.col(left_key), F.col(dim_key), hot)
+    return J.salted_join(left, dim, left_key, dim_key, rows_per_task)
 
 
-def build_fact_sales(sales: DataFrame, products: Dimension, customers: Dimension,
-                     hot_share: float = 0.01) -> DataFrame:
+def build_fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                     broadcast_bytes: int = J.BROADCAST_MAX_BYTES,
+                     rows_per_task: int = J.ROWS_PER_TASK) -> DataFrame:
     """Cleansed order lines with surrogate keys of the current product and
     the customer.
 
@@ -133,14 +123,10 @@ def build_fact_sales(sales: DataFrame, products: Dimension, customers: Dimension
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
                      "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
                      C.norm_key("sls_prd_key").alias("_pk"))
-    shuffled = [k for k, rows in (("_pk", products.rows), ("sls_cust_id", customers.rows))
-                if rows > J.BROADCAST_MAX_ROWS]
-    hot = J.hot_keys(s, shuffled, hot_share) if shuffled else {}
-    pdim = products.df.select(F.col("product_key"), C.norm_key("product_number").alias("_pn"))
-    with_product = _dimension_join(s, pdim, products.rows, "_pk", "_pn", hot.get("_pk", []))
-    cdim = customers.df.select("customer_key", F.col("customer_id").alias("_cid"))
-    joined = _dimension_join(with_product, cdim, customers.rows, "sls_cust_id", "_cid",
-                             hot.get("sls_cust_id", []))
+    pdim = products.select(F.col("product_key"), C.norm_key("product_number").alias("_pn"))
+    cdim = customers.select("customer_key", F.col("customer_id").alias("_cid"))
+    with_product = _dimension_join(s, pdim, "_pk", "_pn", broadcast_bytes, rows_per_task)
+    joined = _dimension_join(with_product, cdim, "sls_cust_id", "_cid", broadcast_bytes, rows_per_task)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -108,7 +108,7 @@ def test_customer_dimension_key_matching(spark):
                                 "cid string, cntry string")
     dim = star.build_dim_customers(
         S.clean_customers(cust), S.clean_demographics(demo, D(2026, 1, 1)),
-        S.clean_locations(loc)).df
+        S.clean_locations(loc))
     got = sorted((r["customer_key"], r["customer_id"], r["country"], r["gender"], r["birthdate"])
                  for r in dim.collect())
     assert got == [(1, 1, "Germany", "Male", D(1990, 1, 1)),
@@ -133,10 +133,10 @@ def test_versions_with_tied_and_null_starts(spark):
                                  "id string, cat string, subcat string, maintenance string")
     dim = star.build_dim_products(S.clean_products(prd), cats)
     # One product number under two category prefixes: two current rows.
-    assert sorted(r["product_id"] for r in dim.df.collect()) == [3, 4]
+    assert sorted(r["product_id"] for r in dim.collect()) == [3, 4]
     sales = spark.createDataFrame([("SO1", "x1 ", 9, "20230101", None, None, 5, 1, None)],
                                   FEED_SCHEMAS["crm_sales_details"])
-    custs = star.Dimension(customers_dim(spark, [(9, None)]), 1)
+    custs = customers_dim(spark, [(9, None)])
     f = star.build_fact_sales(S.clean_sales(sales), dim, custs)
     assert f.count() == 2
     assert f.where(F.col("customer_key") == 9).count() == 2

@@ -9,44 +9,41 @@ from starloom.plans.context import Warehouse
 from tests.compare import normalize, plan_text
 
 
+def _both_ways(wh, sales):
+    """The fact by broadcast, and by a shuffle that spreads keys of over 50 lines."""
+    small = star.build_fact_sales(sales, wh.dim_products, wh.dim_customers)
+    spread = star.build_fact_sales(sales, wh.dim_products, wh.dim_customers,
+                                   broadcast_bytes=0, rows_per_task=50)
+    assert "_salt_l" in plan_text(spread) and "_salt_l" not in plan_text(small)
+    return normalize(small.collect()), normalize(spread.collect())
+
+
 def test_salted_fact_equals_broadcast_fact(spark, data_dir):
     wh = Warehouse.from_dir(spark, f"{data_dir}/odd")
-    small = star.build_fact_sales(wh.sales, wh.product_dimension, wh.customer_dimension)
-    # Claim both dimensions are huge so the fact takes the shuffle path.
-    big_p = star.Dimension(wh.dim_products, J.BROADCAST_MAX_ROWS + 1)
-    big_c = star.Dimension(wh.dim_customers, J.BROADCAST_MAX_ROWS + 1)
-    hot = J.hot_keys(wh.sales.withColumn("_pk", wh.sales["sls_prd_key"]),
-                     ["sls_cust_id"], 0.01)
-    assert "1000007" in hot["sls_cust_id"]
-    salted = star.build_fact_sales(wh.sales, big_p, big_c)
-    assert "_salt_l" in plan_text(salted)
-    assert normalize(salted.collect()) == normalize(small.collect())
+    small, spread = _both_ways(wh, wh.sales)
+    assert small == spread
 
 
-def test_hot_keys_bounded(spark):
-    df = spark.range(10_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS k")
-    hot = J.hot_keys(df, ["k"], 0.01, sample_rows=2_000)
-    assert hot == {"k": ["7"]}
+def test_hot_keys_are_counted_with_null(spark):
+    df = spark.range(10_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 100 = 1 THEN NULL ELSE id END AS k")
+    hot = {r["hot"]: r["salts"] for r in J.hot_keys(df, "k", rows_per_task=50).collect()}
+    assert hot == {7: 67, None: 2}
 
 
-def test_hot_product_third_of_lines(spark, data_dir):
+def test_hot_product_and_missing_customers(spark, data_dir):
     from pyspark.sql import functions as F
     from starloom.plans import silver as S
     wh = Warehouse.from_dir(spark, f"{data_dir}/sf0.001")
     hot_number = wh.dim_products.select("product_number").first()[0]
-    # Made-up skew: copy the sales so that one product carries a third of the lines.
+    # Made-up skew: copy the sales so that one product carries a third of the
+    # lines, none of which names a customer.
     sales = wh.feeds["crm_sales_details"]
-    n = sales.count()
-    extra = (sales.limit(n // 2).withColumn("sls_prd_key", F.lit(hot_number))
+    extra = (sales.limit(sales.count() // 2).withColumn("sls_prd_key", F.lit(hot_number))
+             .withColumn("sls_cust_id", F.lit(None).cast("int"))
              .withColumn("sls_ord_num", F.concat(F.lit("HOT"), F.col("sls_ord_num"))))
-    skewed = S.clean_sales(sales.unionByName(extra))
-    hot = J.hot_keys(skewed.withColumn("_pk", F.upper(F.rtrim("sls_prd_key"))), ["_pk"], 0.01)
-    assert hot_number.upper() in hot["_pk"]
-    small = star.build_fact_sales(skewed, wh.product_dimension, wh.customer_dimension)
-    big_p = star.Dimension(wh.dim_products, J.BROADCAST_MAX_ROWS + 1)
-    big_c = star.Dimension(wh.dim_customers, J.BROADCAST_MAX_ROWS + 1)
-    salted = star.build_fact_sales(skewed, big_p, big_c)
-    assert normalize(salted.collect()) == normalize(small.collect())
+    small, spread = _both_ways(wh, S.clean_sales(sales.unionByName(extra)))
+    assert small == spread
 
 
 def test_pairs_with_a_giant_order(spark):
@@ -62,7 +59,7 @@ def test_pairs_with_a_giant_order(spark):
         FEED_SCHEMAS["crm_sales_details"]).withColumn("sls_order_dt", F.to_date(
             "sls_order_dt", "yyyyMMdd"))
     got = {(r["product_a"], r["product_b"]): r["orders"]
-           for r in product_pairs(sales, min_orders=5, hot_share=0.2, salts=4).collect()}
+           for r in product_pairs(sales, min_orders=5, products_per_task=2).collect()}
     baskets = {}
     for o, p in rows:
         baskets.setdefault(o, set()).add(p)
