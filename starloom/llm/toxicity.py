@@ -22,28 +22,69 @@ from starloom.llm.tables import utf8
 DECAY = np.float32(0.6)
 PIECE = 24
 LEAD = 5
-LONGEST = 10
 ALIKE = 0.5
+#: Most words in a landmark.
+RUN = 3
+#: Chance that a landmark is one by accident, over all words tried.
+CHANCE = 0.05
 #: Width of the Gaussian-like kernel laid over the string kernel.
 WIDTH = np.float32(0.7)
 _PUNCTUATION = string.punctuation.encode()
 _SPACED = re.compile(rb"(?<!\S)(?:[a-z] ){2,}[a-z](?!\S)")
 _CHUNK = 64
 _CACHED_WORDS = 1_000_000
-#: Margins by model, kept by a Python worker from one task to the next.
-_MARGINS: dict[bytes, dict[bytes, float]] = {}
+#: Margins of words, and whether they resemble a part of a landmark, by model;
+#: kept by a Python worker from one task to the next.
+_KNOWN: dict[bytes, tuple[dict[bytes, float], dict[bytes, bool]]] = {}
 
 
-def words_of(text: str | None) -> set[bytes]:
-    """Distinct lower-case words without punctuation, after a mark for their start.  Spelled-out words
-    ("a b c") are joined; words over 24 bytes are read in overlapping pieces.
-    Longer words also count by their beginning, which compounds keep."""
+def line_of(text: str | None) -> list[bytes]:
+    """Lower-case words without punctuation, in order.  Spelled-out words ("a b c") are joined."""
     line = b" ".join((text or "").lower().encode("utf-8", "replace").translate(None, _PUNCTUATION).split())
-    words = set(_SPACED.sub(lambda m: m.group().replace(b" ", b""), line).split(b" "))
+    return _SPACED.sub(lambda m: m.group().replace(b" ", b""), line).split()
+
+
+def _whole(line: list[bytes]) -> set[bytes]:
+    """Distinct words; those over 24 bytes are read in overlapping pieces."""
+    words = set(line)
     for word in [w for w in words if len(w) > PIECE]:
         words.remove(word)
         words.update(word[i:i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
-    return {b"^" + w for w in words if w} | {b"^" + w[:LEAD] for w in words if len(w) > LEAD + 1}
+    return words
+
+
+def words_of(line: list[bytes]) -> set[bytes]:
+    """Distinct words after a mark for their start.  Longer words also count by
+    their beginning, which compounds keep."""
+    words = _whole(line)
+    return {b"^" + w for w in words} | {b"^" + w[:LEAD] for w in words if len(w) > LEAD + 1}
+
+
+def runs_of(line: list[bytes]) -> set[bytes]:
+    """Distinct runs of two and three words, after the same mark."""
+    return {b"^" + b" ".join(line[i:i + n]) for n in range(2, RUN + 1) for i in range(len(line) - n + 1)}
+
+
+def _near_runs(lines: list[list[bytes]], landmarks: list[bytes], near: dict[bytes, bool]) -> list[set[bytes]]:
+    """Runs of words that each resemble a word of a landmark of several words.
+    ``near`` remembers which words do."""
+    parts = sorted({w for m in landmarks if b" " in m for w in m[1:].split(b" ")})
+    if not parts:
+        return [set() for _ in lines]
+    new = [w for w in {w for line in lines for w in line} if w not in near]
+    if new:
+        alike = similarity([b"^" + w[:PIECE] for w in new], [b"^" + p[:PIECE] for p in parts]).max(axis=1) > ALIKE
+        near.update((w, bool(yes) or w in parts) for w, yes in zip(new, alike))
+    out = []
+    for line in lines:
+        found, start = set(), 0
+        for end in range(len(line) + 1):
+            if end == len(line) or not near[line[end]]:
+                if end - start > 1:
+                    found |= runs_of(line[start:end])
+                start = end + 1
+        out.append(found)
+    return out
 
 
 def _codes(words: list[bytes]) -> np.ndarray:
@@ -116,18 +157,56 @@ def _sharp(alike: np.ndarray) -> np.ndarray:
     return np.exp((alike - 1) / WIDTH)
 
 
-def _landmarks(toxic: list[set], clean: list[set], count: int) -> list[bytes]:
-    """Words that tell toxic texts from clean ones best, no two of them alike."""
-    held, seen = Counter(w for b in toxic for w in b), Counter(w for b in clean for w in b)
+def _landmarks(toxic: list[list[bytes]], clean: list[list[bytes]]) -> list[bytes]:
+    """Words and short runs that tell toxic texts from clean ones, no two of them alike.
+
+    The most telling one is taken first.  Rarer ones stand out in the toxic
+    texts that have none so far.  This ends when what is left over could be chance.
+    """
+    toxic = [list(line) for line in dict.fromkeys(map(tuple, toxic))]  # copies say nothing new
+    hot = [{b"^" + w for w in _whole(line)} | runs_of(line) for line in toxic]
+    held = Counter(w for b in hot for w in b)
+    names = sorted((w for w, n in held.items() if n > 2 and len(w) > 3), key=lambda w: (w.count(b" "), -len(w), w))
+    place = {w: i for i, w in enumerate(names)}
+    seen, clean_size = np.zeros(len(names)), 1
+    for line in clean:
+        words = {b"^" + w for w in _whole(line)}
+        clean_size += len(words)
+        seen[[place[w] for w in words | runs_of(line) if w in place]] += 1
     rate = 5 * len(toxic) / max(1, len(clean))
-    telling = sorted((w for w in held if 3 < len(w) <= LONGEST and held[w] > max(rate * seen[w], 2, 0.02 * len(toxic))),
-                     key=lambda w: (rate * seen[w] - held[w], w))[:20 * count]
-    alike = similarity(telling, telling) if telling else np.zeros((0, 0))
-    chosen: list[int] = []
-    for i in range(len(telling)):
-        if len(chosen) < count and not (alike[i, chosen] > ALIKE).any():
-            chosen.append(i)
-    return [telling[i] for i in chosen]
+    usable = np.array([held[w] for w in names]) > rate * seen
+    pairs = np.array([(place[w], i) for i, b in enumerate(hot) for w in b if w in place], dtype=np.int64).reshape(-1, 2)
+    sizes = np.array([len(set(line)) for line in toxic])
+
+    def surprise(texts: np.ndarray) -> np.ndarray:
+        """How far each word's count in some toxic texts lies above what chance could give."""
+        count = np.bincount(pairs[texts[pairs[:, 1]], 0], minlength=len(names))
+        share = sizes[texts].sum() / (sizes[texts].sum() + clean_size)
+        both = np.maximum(count + seen, 1)
+        part = count / both
+        bound = both * (part * np.log(np.maximum(part, 1e-9) / share) + (1 - part) * np.log(np.maximum(1 - part, 1e-9) / (1 - share)))
+        tried = max(1, len(names))
+        for _ in range(5):  # words too rare ever to pass don't count as tried
+            tried = max(1, int((both * -np.log(share) > np.log(tried / CHANCE)).sum()))
+        return np.where(part > share, bound, 0) - np.log(tried / CHANCE)
+
+    left, chosen = np.ones(len(toxic), dtype=bool), []
+    overall = surprise(left) if sizes.sum() else np.zeros(len(names))
+    while usable.any():
+        now = np.where(usable, np.maximum(overall, surprise(left)) if sizes[left].sum() else overall, -np.inf)
+        best = int(now.argmax())
+        if now[best] <= 0:
+            break
+        chosen.append(names[best])
+        open_ = np.flatnonzero(usable)
+        alike = open_[similarity([names[i] for i in open_], [names[best]])[:, 0] > ALIKE]
+        usable[alike] = usable[best] = False
+        taken = {names[best][1:], *(names[i][1:] for i in alike)}
+        usable[[i for i in open_ if b" " in names[i] and not taken.isdisjoint(names[i][1:].split(b" "))]] = False  # nothing new
+        covers = np.zeros(len(names), dtype=bool)
+        covers[alike] = covers[best] = True
+        left[pairs[covers[pairs[:, 0]], 1]] = False
+    return chosen
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -171,10 +250,13 @@ class ToxicityModel:
 
     def scores(self, texts) -> np.ndarray:
         own = self.weights.tobytes()
-        if own not in _MARGINS:
-            _MARGINS.clear()
-        cache = _MARGINS.setdefault(own, {})
-        bags = [words_of(t) for t in texts]
+        if own not in _KNOWN:
+            _KNOWN.clear()
+        cache, near = _KNOWN.setdefault(own, ({}, {}))
+        if len(near) > _CACHED_WORDS:
+            near.clear()
+        lines = [line_of(t) for t in texts]
+        bags = [words_of(line) | runs for line, runs in zip(lines, _near_runs(lines, self.landmarks, near))]
         new = [w for w in set().union(*bags) if w not in cache]
         if new and self.landmarks:
             if len(cache) > _CACHED_WORDS:
@@ -186,22 +268,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * top + self.offset, -30, 30)))
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 32, rounds: int = 6) -> ToxicityModel:
+def train(texts: list[str], toxic: list[int], rounds: int = 6) -> ToxicityModel:
     """Fit the model on labelled texts.
 
     A toxic label says that some word is toxic, not which.  Training starts
     from the landmarks found in each toxic text, then alternates between
     fitting the machine and picking each text's most toxic word anew.  The
     most toxic words of clean texts weigh most against them.
-    Without both labels the score is the share of toxic texts.
+    Without any landmark there is no sign of toxicity, and every text scores under 1 %.
     """
     y = np.array(toxic, dtype=float)
-    bags = [words_of(t) for t in texts]
-    hot, cold = [b for b, t in zip(bags, toxic) if t], [b for b, t in zip(bags, toxic) if not t]
-    marks = _landmarks(hot, cold, landmarks) if hot and cold else []
+    lines = [line_of(t) for t in texts]
+    sides = [[line for line, t in zip(lines, toxic) if bool(t) == side] for side in (True, False)]
+    marks = _landmarks(*sides) if all(sides) else []
     if not marks:
-        share = (y.sum() + 1) / (len(y) + 2)
-        return ToxicityModel([], np.zeros(1), 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel([], np.zeros(1), 0.0, -5.0)
+    bags = [words_of(line) | runs for line, runs in zip(lines, _near_runs(lines, marks, {}))]
+    hot, cold = [b for b, t in zip(bags, toxic) if t], [b for b, t in zip(bags, toxic) if not t]
     clean = sorted(set().union(*cold))
     known = set(clean)
     suspects = sorted(set().union(*hot) - known)
@@ -211,7 +294,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 32, rounds: int =
     alike_clean, alike_hot = similarity(clean, marks), similarity(suspects, marks)
     # Clean words that come closest to an insult are landmarks too, to set the two apart.
     near = [clean[i] for i in np.argsort(-alike_clean.max(axis=1), kind="stable")[:8 * len(marks)]
-            if clean[i] not in marks and len(clean[i]) <= LONGEST][:len(marks) // 3]
+            if clean[i] not in marks and len(clean[i]) <= max(map(len, marks))][:len(marks) // 3]
     marks = marks + near
     x_clean = np.column_stack([alike_clean, similarity(clean, near)])
     x_hot = np.column_stack([alike_hot, similarity(suspects, near)])
