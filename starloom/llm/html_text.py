@@ -28,6 +28,9 @@ _ENDS = {
     "tfoot": ("td th tr thead tbody tfoot caption", "table"), "body": ("head", "html"),
 }
 _ENDS = {tag: (set(closed.split()), set(limit.split())) for tag, (closed, limit) in _ENDS.items()}
+_TABLE = set("table thead tbody tfoot tr".split())
+#: All that can stand in a head; any other element ends it.
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title head".split())
 #: Elements nested deeper become siblings, as in browsers.
 _DEEPEST = 512
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
@@ -64,20 +67,32 @@ class _Tree(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _end_head(self) -> None:
+        """Close an open head, unless one of its own elements is open too."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _ENDS:
             self._close(*_ENDS[tag])
         elif tag in _BLOCK:
             self._close({"p"}, {"table", "td", "th", "li"})
+        if tag in ("td", "th", "tr", "thead", "tbody", "tfoot"):  # they end whatever stands loose in their table
+            depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag in _TABLE), None)
+            if depth:
+                del self.open[depth + 1:]
         if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self.handle_starttag("tr", [])
         values = {k: v or "" for k, v in attrs}
         seen = (self.open[-1].seen and tag not in _UNSEEN and "hidden" not in values
                 and not _HIDDEN.search(values.get("style", "")) and not (tag == "input" or tag == "dialog" and "open" not in values))
         node = _Node(tag, values, seen)
+        empty = tag in _VOID or tag == "form" and self.open[-1].tag in _TABLE  # a form between cells doesn't hold them
         self.open[-1].parts.append(node)
         self.nodes.append(node)
-        if tag not in _VOID and len(self.open) < _DEEPEST:
+        if not empty and len(self.open) < _DEEPEST:
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -89,6 +104,8 @@ class _Tree(HTMLParser):
             break
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self.open[-1].seen:
             self.open[-1].parts.append(_Exact(data) if any(n.tag in ("pre", "textarea") for n in self.open[-4:]) else data)
 
@@ -154,8 +171,9 @@ def _rendered(node: _Node) -> list:
         return [2, *above, 1, _Exact(_table([cells for _, cells in rows])), 2]
     if node.tag in ("thead", "tbody", "tfoot"):
         return node.parts
-    if node.tag == "tr":
-        return [("row", [cell for p in node.parts if isinstance(p, tuple) for cell in [p[1]]])]
+    if node.tag == "tr":  # what stands beside the cells goes above the table, as in browsers
+        loose = [p for p in node.parts if not isinstance(p, tuple) and not (isinstance(p, _Exact) and not p.strip())]
+        return [*loose, ("row", [p[1] for p in node.parts if isinstance(p, tuple)])]
     if node.tag in ("td", "th"):
         span = node.attrs.get("colspan", "1")
         return [("cell", (_flat(_loose(node.parts)), min(1000, max(1, int(span))) if span.isascii() and span.isdigit() else 1))]
