@@ -35,10 +35,13 @@ _EXAMPLES = {
               "[555 010 7788]", "[0049 30 5550199]", "[091 555 01 62]", "[555.010.3321]", "[(0551) 555 20 11]", "[(555) 010 4477]", "[555-0102]",
               "[0551-55520]", "[030/5550122]", "[06 55 50 18 20]"],
     "email": ["[ann dot lee at example dot org]", "[max at example dot com]", "[kim (at) example.org]", "[eva [at] example.net]",
-              "[tom.ray (at) mail.example.com]", "[lea [at] example [dot] com]", "[jo (at) example (dot) de]", "[sam at mail dot example dot com]"],
+              "[tom.ray (at) mail.example.com]", "[lea [at] example [dot] com]", "[jo (at) example (dot) de]", "[sam at mail dot example dot com]",
+              "[ann at example.org]", "[tom.ray at mail.example.com]"],
     "": ["1998", "12 000", "2.10.4", "pages 12-14", "12.99", "2024-05-17", "10:30", "3 to 4", "12/05/2023", "1.5 million", "45 %", "7",
          "a1b2c3d4e5f6", "= \"9f8e7d6c5b4a3f2e\"", "1234567890123456", "look at the dot", "at home", "a dot on the map", "at 5 dot 30",
-         "(at) noon", "4.1 and 5.2", "1 2 3 4 5 6 7 8", "chapter 3.2.1", "100-200", "AB-1234", "123456", "20230517", "1 000 000", "at example", "@home"],
+         "(at) noon", "4.1 and 5.2", "1 2 3 4 5 6 7 8", "chapter 3.2.1", "100-200", "AB-1234", "123456", "20230517", "1 000 000", "at example", "@home",
+         *(f"{word} at {name}" for word in ("more", "available", "us", "it", "online", "found", "look", "them", "met", "site", "hosted", "info", "information")
+           for name in ("example.org", "www.example.com"))],
 }
 _FRAMES = ["{}", "call {} today", "the {} and", "tel. {}.", "mail: {},", "von {} und der", "de {} la.", "que {} les", "({})", "in {} we saw 3 of", "write me at {} now", "ring {} or {}", "{} and {}"]
 
@@ -47,11 +50,16 @@ _DIALLED = re.compile(r"[0-9(][0-9 ()./-]+[0-9]")
 _SPELLED = re.compile(r"\S+(\s+dot\s+\S+)*\s*(@|[(\[]at[)\]]|\bat\b)\s*[\w-]+(\s*(\.|\bdot\b|[(\[]dot[)\]])\s*[\w-]+)+", re.I)
 
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
-#: A text is decoded around its words with a digit, an at sign or a spelled-out dot.
-_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]|\bdot\b", re.I)
+#: A text is decoded around its words with a digit, an at sign, a spelled-out dot or "at" before a dotted name.
+_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]|\bdot\b|\bat\s+[\w-]+\.[\w-]", re.I)
 _AROUND = re.compile(r"\S+")
 _REACH = 40
-_NAMED = {"at", "dot", "tel", "mail", "call", "com", "org", "net", "de", "fr", "es"}
+#: Tokens decoded at a time, and those that two blocks share: more than twice the longest span.
+_BLOCK = 512
+_SHARED = 128
+_NAMED = {"at", "dot", "tel", "mail", "call", "com", "org", "net", "de", "fr", "es",
+          # before "at", these tell a place on the web from an address
+          "more", "available", "us", "it", "online", "found", "look", "them", "met", "site", "hosted", "info", "information"}
 _OFFSETS = (-2, -1, 0, 1, 2)
 
 
@@ -102,12 +110,12 @@ class ShapeField:
         """Best labels of many sequences at once, by Viterbi."""
         numbers = self.numbers(rows)
         scores = self.emissions(numbers)
-        scores[numbers == 0] = np.where(np.arange(scores.shape[2]) == 0, 0, -1e6)
+        ended, same = (numbers == 0)[:, :, None], np.arange(scores.shape[2])  # padding must not sway the labels before it
         best, back = scores[:, 0] + self.step[0], []
         for t in range(1, scores.shape[1]):
             paths = best[:, :, None] + self.step
-            back.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + scores[:, t]
+            back.append(np.where(ended[:, t], same, paths.argmax(axis=1)))
+            best = np.where(ended[:, t], best, paths.max(axis=1) + scores[:, t])
         labels = [best.argmax(axis=1)]
         for came in reversed(back):
             labels.append(came[np.arange(len(came)), labels[-1]])
@@ -216,16 +224,18 @@ def field_spans(texts: list[str], taken: list[list[tuple[int, int, int]]], field
     for number, text in enumerate(texts):
         for start, end in _regions(text):
             spans, shapes = tokens_in(text, start, end)
-            for at in range(0, len(spans), 512):
-                rows.append(shapes[at:at + 512])
-                where.append((number, spans[at:at + 512]))
+            for at in range(0, max(1, len(spans) - _SHARED), _BLOCK - _SHARED):
+                rows.append(shapes[at:at + _BLOCK])
+                # A span is taken from the block in which it begins further from the cut.
+                own = (_SHARED // 2 if at else 0, _BLOCK - _SHARED // 2 if at + _BLOCK < len(spans) else _BLOCK)
+                where.append((number, spans[at:at + _BLOCK], own))
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     order = sorted(range(len(rows)), key=lambda i: len(rows[i]))
     for at in range(0, len(order), 256):
         part = order[at:at + 256]
         for i, labels in zip(part, field.decode([rows[i] for i in part])):
-            number, spans = where[i]
-            for begin in np.flatnonzero(labels[:len(spans)] % 2 == 1):
+            number, spans, (first, end_of_own) = where[i]
+            for begin in first + np.flatnonzero(labels[first:min(end_of_own, len(spans))] % 2 == 1):
                 last = begin
                 while last + 1 < len(spans) and labels[last + 1] == labels[begin] + 1:
                     last += 1
