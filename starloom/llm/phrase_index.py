@@ -95,11 +95,13 @@ class Phrases:
                 self.runs.append(ids[at:at + length])
         width = max(map(len, self.runs), default=0)
         self.lengths = np.array([len(r) for r in self.runs], dtype=np.int64)
-        self.table = np.array([r + [-1] * (width - len(r)) for r in self.runs], dtype=np.int64).reshape(-1, width)
+        self.table = np.array([r + [-1] * (width - len(r)) for r in self.runs], dtype=np.int64).reshape(len(self.runs), width)
 
     def search(self, words: pa.Array, ends: np.ndarray, places: np.ndarray, slack: int) -> Iterator[tuple[int, np.ndarray]]:
         """Yield (phrase, its start places).  With ``slack``, each word may stand
         that far from its place in the phrase."""
+        if not self.runs:
+            return
         at = pc.index_in(pa.array(list(self.vocabulary), pa.binary()), value_set=words)
         at = at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends

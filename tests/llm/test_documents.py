@@ -133,6 +133,15 @@ def test_phrases(spark, docs, texts):
         assert Counter((r["doc_id"], r["n_words"], r["n"], tuple(sorted(r["items"]))) for r in rows) == want
 
 
+def test_items_without_words_in_a_block(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x")], "doc_id long, text string")
+    index = phrase_index.build_index(docs)
+    items = spark.createDataFrame([(7, "b c")], "item_id long, text string")
+    assert {tuple(r["items"]) for r in phrase_index.find_phrases(index, items.limit(0)).collect()} == {()}
+    monkeypatch.setattr(phrase_index, "BLOCK_WORDS", 2)  # several blocks, one item
+    assert {r["doc_id"]: r["items"] for r in phrase_index.find_phrases(index, items).collect()} == {1: ["7"], 2: []}
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red big old house"), (2, "red x x x x x house")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red house")], "item_id long, text string")
