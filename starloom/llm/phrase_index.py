@@ -97,8 +97,8 @@ class Phrases:
         self.lengths = np.array([len(r) for r in self.runs], dtype=np.int64)
         self.table = np.array([r + [-1] * (width - len(r)) for r in self.runs], dtype=np.int64).reshape(len(self.runs), width)
 
-    def search(self, words: pa.Array, ends: np.ndarray, places: np.ndarray, slack: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield (phrase, its start places).  With ``slack``, each word may stand
+    def search(self, words: pa.Array, ends: np.ndarray, places: np.ndarray, slack: int) -> Iterator[tuple[int, np.ndarray, int]]:
+        """Yield (phrase, its start places, offset of its rarest word, which stands exactly there).  With ``slack``, each word may stand
         that far from its place in the phrase."""
         if not self.runs:
             return
@@ -109,14 +109,15 @@ class Phrases:
         held = counts[self.table]  # padding counts as endless, so it is never the rarest
         for number in np.flatnonzero(held.min(axis=1) > 0):
             found = None
-            for offset in np.argsort(held[number], kind="stable")[:self.lengths[number]]:
+            offsets = np.argsort(held[number], kind="stable")[:self.lengths[number]]
+            for offset in offsets:
                 word = at[self.table[number, offset]]
                 shifted = places[starts[word]:ends[word]] - offset
                 found = shifted if found is None else found[_near(found, shifted, slack)]
                 if not len(found):
                     break
             else:
-                yield int(number), found
+                yield int(number), found, int(offsets[0])
 
 
 def _near(found: np.ndarray, others: np.ndarray, slack: int) -> np.ndarray:
@@ -134,8 +135,8 @@ def _hits(row: dict, phrases: Phrases, slack: int) -> Iterator[tuple]:
     starts = np.array([d["start"] for d in docs])
     runs: dict[int, list] = {}
     names: dict[int, set] = {}
-    for number, found in phrases.search(row["words"].values, row["ends"].values.to_numpy(), places, slack):
-        for place, doc in zip(found.tolist(), (np.searchsorted(starts, np.maximum(found, 0), side="right") - 1).tolist()):
+    for number, found, offset in phrases.search(row["words"].values, row["ends"].values.to_numpy(), places, slack):
+        for place, doc in zip(found.tolist(), (np.searchsorted(starts, found + offset, side="right") - 1).tolist()):
             first = max(0, place - slack - docs[doc]["start"])
             last = min(docs[doc]["n_words"], place + int(phrases.lengths[number]) + slack - docs[doc]["start"])
             runs.setdefault(doc, []).append((first, last))

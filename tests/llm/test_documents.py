@@ -149,6 +149,13 @@ def test_proximity(spark):
     assert [r["doc_id"] for r in found.where("size(items) > 0").collect()] == [1]
 
 
+def test_proximity_at_the_start_of_a_document(spark):
+    docs = spark.createDataFrame([(1, "red red"), (2, "house red red")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(7, "red house")], "item_id long, text string")
+    found = phrase_index.find_phrases(phrase_index.build_index(docs), items, slack=2)
+    assert {r["doc_id"]: r["items"] for r in found.collect()} == {1: [], 2: ["7"]}
+
+
 def test_mix_meets_targets(docs, texts):
     plan = mixing.mix(docs)
     rows = plan.taken().collect()
