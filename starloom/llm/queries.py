@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    html_text, language_model, line_dedup, mixing, personal_data, phrase_index, simhash, substring_dedup, toxicity, vectors)
+    html_text, language_model, line_dedup, mixing, nearest, personal_data, phrase_index, simhash, substring_dedup, toxicity, vectors)
 from starloom.llm.tables import utf8
 
 TOXIC_SCORE = 0.3
@@ -103,3 +103,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visible text of every page."""
     return _table(spark, source_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every 20th one."""
+    return nearest.nearest_vectors(_table(spark, source_dir, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 20 == 0, 20)
