@@ -19,6 +19,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -141,47 +142,47 @@ def _checked(turns: DataFrame) -> DataFrame:
             .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text", "copy"))
 
 
-def _runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[bool, pd.DataFrame]]:
-    """Rows with an equal key that follow each other, at most a batch at once.
-    The flag tells whether the run begins a new key."""
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, dict[str, np.ndarray]]]:
+    """Rows of one conversation that follow each other, at most a batch at once.
+    The flag tells whether the run begins a new conversation."""
     last = None
     for batch in batches:
-        keys = batch[key].to_numpy()
+        columns = {name: batch[name].to_numpy() for name in batch}
+        keys = columns["conv_id"]
         ends = [*(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
-        start = 0
-        for end in ends:
-            yield last is None or keys[start] != last, batch.iloc[start:end]
-            last, start = keys[start], end
-
-
-def _plans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    conversation: list = []
-
-    def plan() -> pd.DataFrame:
-        roles, faults = ("".join(part[c] for part in conversation) for c in ("roles", "faults"))
-        turns = "".join("-" if f in "bd" else r.upper() if f == "t" else r for r, f in zip(roles, faults))
-        cost, audit = cheapest_edits(turns)
-        illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(roles, roles[1:]))
-        numbers = [n for part in conversation for n in part["ends"]]
-        places = sum(part["places"] for part in conversation)
-        gaps = numbers[-1] - numbers[0] + 1 - places if numbers else 0
-        return pd.DataFrame({
-            "conv_id": [conversation[0]["id"]], "gaps": [gaps], "blank": [faults.count("b")],
-            "duplicate": [faults.count("d")], "truncated": [faults.count("t")],
-            "illegal": [illegal], "cost": [cost], "audit": [audit]})
-
-    for new, rows in _runs(batches, "conv_id"):
+        for start, end in zip([0, *ends], ends):
+            yield last is None or keys[start] != last, {name: column[start:end] for name, column in columns.items()}
+            last = keys[start]
+
+
+def _packed(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    while part := list(islice(rows, 10_000)):
+        yield pd.DataFrame(part, columns=columns)
+
+
+def _plan(conversation: list[dict]) -> tuple:
+    roles, faults = ("".join(part[c] for part in conversation) for c in ("roles", "faults"))
+    turns = "".join("-" if f in "bd" else r.upper() if f == "t" else r for r, f in zip(roles, faults))
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(roles, roles[1:]))
+    numbers = [n for part in conversation for n in part["ends"]]
+    gaps = numbers[-1] - numbers[0] + 1 - sum(part["places"] for part in conversation) if numbers else 0
+    return (conversation[0]["id"], gaps, *(faults.count(f) for f in "bdt"), illegal, *cheapest_edits(turns))
+
+
+def _plans(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    conversation: list[dict] = []
+    for new, rows in _runs(batches):
         if new and conversation:
-            yield plan()
+            yield _plan(conversation)
             conversation = []
-        numbers = rows["turn"].to_numpy()[rows["numbered"].to_numpy(dtype=bool)]
+        numbers = rows["turn"][rows["numbered"].astype(bool)]
         before = next((p["ends"][-1] for p in reversed(conversation) if p["ends"]), None)
         changes = int((numbers[1:] != numbers[:-1]).sum()) + int(numbers[0] != before) if len(numbers) else 0
         conversation.append({
-            "id": rows["conv_id"].iloc[0], "roles": "".join(rows["initial"]), "faults": "".join(rows["fault"]),
+            "id": rows["conv_id"][0], "roles": "".join(rows["initial"]), "faults": "".join(rows["fault"]),
             "ends": [int(numbers[0]), int(numbers[-1])] if len(numbers) else [], "places": changes})
     if conversation:
-        yield plan()
+        yield _plan(conversation)
 
 
 def plan_repairs(turns: DataFrame) -> DataFrame:
@@ -205,37 +206,32 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
         "conv_id", F.coalesce("turn", F.lit(0)).alias("turn"), F.col("turn").isNotNull().alias("numbered"),
         F.when(initial.isin("s", "u", "a"), initial).otherwise("x").alias("initial"), "fault")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return checked.mapInPandas(_plans, f"conv_id {kind}, gaps long, blank long, duplicate long, truncated long, "
-                                       "illegal long, cost long, audit string")
+    columns = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
+    return checked.mapInPandas(
+        lambda batches: _packed(_plans(batches), columns),
+        f"conv_id {kind}, {', '.join(f'{c} long' for c in columns[1:-1])}, audit string")
 
 
-def _repaired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _repaired(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Apply the edits; the row with a conversation's plan comes before its turns."""
     audit, at, state = "", 0, START
-    for new, rows in _runs(batches, "conv_id"):
-        key = rows["conv_id"].iloc[0]
-        if new:  # the plan comes before the turns
-            audit, at, state = rows["audit"].iloc[0], 0, START
-            rows = rows.iloc[1:]
-        out: list[tuple[int, str, str]] = []
-
-        def inserted() -> None:
-            nonlocal at, state
-            while audit[at:at + 1] == INSERT:
-                state = _NEXT[state]
-                out.append((at, ROLES[state], ""))
-                at += 1
-
-        inserted()
-        for role, text in zip(rows["role"], rows["text"]):
+    for new, rows in _runs(batches):
+        key, turns = rows["conv_id"][0], zip(rows["role"], rows["text"])
+        if new:
+            audit, at, state = rows["audit"][0], 0, START
+            next(turns)
+        while at < len(audit):
             edit = audit[at]
+            if edit == INSERT:
+                role, text = None, ""
+            elif (turn := next(turns, None)) is not None:
+                role, text = turn
+            else:  # the conversation goes on in the next batch
+                break
             if edit != DELETE:
                 state = SYSTEM if edit == KEEP and role[0] == "s" else _NEXT[state]
-                out.append((at, role if edit == KEEP else ROLES[state], text))
+                yield key, at, role if edit == KEEP else ROLES[state], text
             at += 1
-            inserted()
-        if out:
-            places, roles, texts = zip(*out)
-            yield pd.DataFrame({"conv_id": key, "place": places, "role": roles, "text": texts})
 
 
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
@@ -248,24 +244,26 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     return (plan.union(rows).repartition("conv_id")
             .sortWithinPartitions("conv_id", F.col("audit").isNull(), F.asc_nulls_first("turn"), "role", "text")
             .select("conv_id", "role", "text", "audit")
-            .mapInPandas(_repaired, f"conv_id {kind}, place long, role string, text string"))
+            .mapInPandas(lambda batches: _packed(_repaired(batches), ["conv_id", "place", "role", "text"]),
+                         f"conv_id {kind}, place long, role string, text string"))
 
 
-def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     key, digest = None, None
-    for new, rows in _runs(batches, "conv_id"):
-        lines = "\n".join(rows["role"] + ":" + rows["text"]).encode()
+    for new, rows in _runs(batches):
+        lines = "\n".join(f"{role}:{text}" for role, text in zip(rows["role"], rows["text"])).encode()
         if new:
             if digest:
-                yield pd.DataFrame({"conv_id": [key], "sha256": [digest.hexdigest()]})
-            key, digest = rows["conv_id"].iloc[0], hashlib.sha256(lines)
+                yield key, digest.hexdigest()
+            key, digest = rows["conv_id"][0], hashlib.sha256(lines)
         else:
             digest.update(b"\n" + lines)
     if digest:
-        yield pd.DataFrame({"conv_id": [key], "sha256": [digest.hexdigest()]})
+        yield key, digest.hexdigest()
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
     """SHA-256 of each conversation of ``repaired_turns``, written as one ``role:text`` a line."""
     kind = repaired.schema["conv_id"].dataType.simpleString()
-    return repaired.select("conv_id", "role", "text").mapInPandas(_digests, f"conv_id {kind}, sha256 string")
+    return repaired.select("conv_id", "role", "text").mapInPandas(
+        lambda batches: _packed(_digests(batches), ["conv_id", "sha256"]), f"conv_id {kind}, sha256 string")
