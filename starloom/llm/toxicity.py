@@ -32,7 +32,10 @@ WIDTH = np.float32(0.7)
 _PUNCTUATION = string.punctuation.encode()
 _SPACED = re.compile(rb"(?<!\S)(?:[a-z] ){2,}[a-z](?!\S)")
 _CHUNK = 64
-_CACHED_WORDS = 1_000_000
+#: Words that a worker remembers, about 200 bytes each.
+_CACHED_WORDS = 500_000
+#: Characters of text scored at once, besides those of a longer single text.
+_PART_CHARS = 1_000_000
 #: Margins of words, and whether they resemble a part of a landmark, by model;
 #: kept by a Python worker from one task to the next.
 _KNOWN: dict[bytes, tuple[dict[bytes, float], dict[bytes, bool]]] = {}
@@ -248,7 +251,17 @@ class ToxicityModel:
     def margins(self, words: list[bytes]) -> np.ndarray:
         return _sharp(similarity(words, self.landmarks)) @ self.weights[:-1] + self.weights[-1]
 
-    def scores(self, texts) -> np.ndarray:
+    def scores(self, texts: list[str]) -> np.ndarray:
+        """Toxicity of each text, taken in small parts: words in sets need far more memory than text."""
+        parts, start, size = [np.empty(0)], 0, 0
+        for end, text in enumerate(texts):
+            if size and size + len(text or "") > _PART_CHARS:
+                parts.append(self._part_scores(texts[start:end]))
+                start, size = end, 0
+            size += len(text or "")
+        return np.concatenate([*parts, self._part_scores(texts[start:])])
+
+    def _part_scores(self, texts: list[str]) -> np.ndarray:
         own = self.weights.tobytes()
         if own not in _KNOWN:
             _KNOWN.clear()
