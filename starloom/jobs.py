@@ -24,12 +24,15 @@ from starloom.plans import forecast as FC
 from starloom.plans import products as P
 from starloom.plans import quality as Q
 from starloom.plans import reports as R
+from starloom.plans import screening as SC
 from starloom.plans import silver as S
 from starloom.plans import star
 from starloom.plans import warehouse as W
 from starloom.plans.context import DEFAULT_AS_OF, DEFAULT_LOADED_AT, Warehouse
 from starloom.session import warehouse_root
-from starloom.sources.feeds import read_feeds
+from starloom.sources.feeds import DELIVERIES, DELIVERY_SCHEMA, feed_path, read_feed, read_feeds
+from starloom.sources.tables import full_refresh
+from starloom.streaming import changes as CH
 from starloom.streaming import feeds as ST
 
 AS_OF = DEFAULT_AS_OF
@@ -82,6 +85,40 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_
                                materialize, fmt)
 
 
+def quarantine_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set order lines that don't fit the sales table aside, one row per reason.
+
+    The other lines of the full feed and of the change feed are cleansed and
+    stored; the job ends normally whatever the lines hold.
+    """
+    root = warehouse_root(spark)
+    lines = read_feeds(spark, source_dir)["crm_sales_details"]
+    deliveries = read_feed(spark, feed_path(source_dir, DELIVERIES), DELIVERY_SCHEMA)
+    full_refresh(SC.accepted_lines(lines), root, "screened", "order_lines")
+    full_refresh(SC.accepted_deliveries(deliveries), root, "screened", "order_line_deliveries")
+    return full_refresh(SC.rejected_lines(lines, deliveries), root, "quarantine", "order_lines")
+
+
+def refresh_incremental(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                        loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load the full feeds and publish live views, then bring the sales table up to
+    date from the change feed; monthly rows and sales of the published fact before and after."""
+    root = warehouse_root(spark)
+    refresh_warehouse(spark, source_dir, as_of, loaded_at, materialize=False)
+    before = full_refresh(W.fact_by_month(spark), root, "refreshes", "fact_before")
+    apply_sales_changes(spark, source_dir, loaded_at)
+    after = full_refresh(W.fact_by_month(spark), root, "refreshes", "fact_after")
+    return W.compare_months(before, after)
+
+
+def apply_sales_changes(spark: SparkSession, source_dir: str, loaded_at: dt.datetime = LOADED_AT) -> None:
+    """Merge new records of the change feed and replace the orders they touch in the cleansed sales table."""
+    _streamed(spark, source_dir, DELIVERIES, "sales_changes", CH.stream_sales_changes)
+    changes = spark.table(f"{CH.LAYER}.{CH.TABLE}")
+    W.replace_orders(spark, warehouse_root(spark), changes.select("sls_ord_num").distinct(),
+                     CH.current_lines(changes), loaded_at)
+
+
 def validate_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract violations per feed, column and rule."""
     return Q.validate_feeds(read_feeds(spark, source_dir))
@@ -527,10 +564,9 @@ def _streamed(spark: SparkSession, source_dir: str, feed: str, name: str, run) -
     own = f"{name}_{hashlib.sha1(source.encode()).hexdigest()[:10]}"
     files = ST.files_of(spark, source)
     run_id = ST.unchanged_run(spark, files, root, own) or uuid.uuid4().hex
+    ST.remember(files, run_id, root, own)  # first, so that a run that is stopped goes on where it was
     # As a pattern the path may be a file or a folder; a plain one must be a folder.
-    result = run(spark, f"{source[:-1]}[{source[-1]}]", f"{root}/{own}/{run_id}/sink", f"{root}/{own}/{run_id}/checkpoint")
-    ST.remember(files, run_id, root, own)
-    return result
+    return run(spark, f"{source[:-1]}[{source[-1]}]", f"{root}/{own}/{run_id}/sink", f"{root}/{own}/{run_id}/checkpoint")
 
 
 def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -548,3 +584,8 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current record per customer id from the customer stream."""
     return _streamed(spark, source_dir, "crm_cust_info", "customer_upsert",
                      ST.stream_customer_upsert)
+
+
+def stream_sales_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current order lines, merged from the change feed as a stream."""
+    return _streamed(spark, source_dir, DELIVERIES, "sales_changes", CH.stream_sales_changes)

@@ -62,14 +62,17 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime | None = None) -> Data
     return _stamp(df.select(*PRODUCT_COLUMNS), loaded_at)
 
 
-def cleanse_sales_lines(raw: DataFrame) -> DataFrame:
-    """Row-level sales cleansing: parse the order date, repair amounts.
+def repair_sales_lines(raw: DataFrame) -> DataFrame:
+    """Row-level sales cleansing: parse the order date, repair amounts; other columns stay.
 
     Narrow (no shuffle), so the same function serves batch and streaming.
     """
     df = X.parse_compact_dates(raw, ["sls_order_dt"])
-    df = X.reconcile_amounts(df, "sls_sales", "sls_quantity", "sls_price")
-    return df.select(*SALES_COLUMNS)
+    return X.reconcile_amounts(df, "sls_sales", "sls_quantity", "sls_price")
+
+
+def cleanse_sales_lines(raw: DataFrame) -> DataFrame:
+    return repair_sales_lines(raw).select(*SALES_COLUMNS)
 
 
 def clean_sales(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

@@ -48,6 +48,13 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 
 FEED_NAMES = tuple(FEED_SCHEMAS)
 
+# Change feed of order lines: every delivery of a line, numbered, with a mark for cancelled lines.
+DELIVERIES = "crm_sales_deliveries"
+DELIVERY_SCHEMA = T.StructType([
+    *_schema(("dlv_seq", T.LongType()), ("dlv_loaded_at", T.TimestampNTZType()), ("dlv_deleted", T.BooleanType()),
+             ("sls_ord_num", T.StringType()), ("sls_line_num", T.LongType())).fields,
+    *FEED_SCHEMAS["crm_sales_details"].fields[1:]])
+
 # Declared string lengths: 50 characters, except the two 10-character columns.
 DEFAULT_MAX_LENGTH = 50
 SHORT_COLUMNS = {"gen": 10, "maintenance": 10}

@@ -51,7 +51,7 @@ def unchanged_run(spark: SparkSession, files: DataFrame, root: str, name: str) -
     return last["run_id"] if last and gone.isEmpty() else None
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Run to the end of the available input (availableNow trigger)."""
     query.awaitTermination()
     if query.exception() is not None:
@@ -73,7 +73,7 @@ def stream_clean_sales(spark: SparkSession, source: str, sink: str, checkpoint:
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the cleansing stream over everything available; return the sink."""
     stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger)
-    _run(start_clean_sales(stream, sink, checkpoint))
+    run_to_end(start_clean_sales(stream, sink, checkpoint))
     return spark.read.parquet(sink)
 
 
@@ -131,7 +131,7 @@ def monthly_sales_from_changelog(spark: SparkSession, sink: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_feed_stream(spark, source, "crm_sales_details", max_files_per_trigger)
-    _run(start_monthly_sales(stream, sink, checkpoint))
+    run_to_end(start_monthly_sales(stream, sink, checkpoint))
     # The merged totals are a table of their own, next to the change log.
     return full_refresh(monthly_sales_from_changelog(spark, sink), sink + "_tables", "streams",
                         "monthly_sales").orderBy("month")
@@ -165,6 +165,6 @@ def customers_from_changelog(spark: SparkSession, sink: str) -> DataFrame:
 def stream_customer_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     stream = read_feed_stream(spark, source, "crm_cust_info", max_files_per_trigger)
-    _run(start_customer_upsert(stream, sink, checkpoint))
+    run_to_end(start_customer_upsert(stream, sink, checkpoint))
     return full_refresh(customers_from_changelog(spark, sink), sink + "_tables", "streams",
                         "current_customers")
