@@ -26,10 +26,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding <feed>.parquet files")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--format", choices=["parquet", "csv"], help="format of the feed files, for loads")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    job, options = registry[args.job], {}
+    if args.format:
+        if "fmt" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --format")
+        options["fmt"] = args.format
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.source_dir)
+    result = job(spark, args.source_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

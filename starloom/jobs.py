@@ -51,6 +51,12 @@ def load_bronze(spark: SparkSession, source_dir: str,
     return W.load_bronze(spark, source_dir, warehouse_root(spark), loaded_at, fmt)
 
 
+def load_csv_feeds(spark: SparkSession, source_dir: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Replace the raw layer from CSV files, ``<feed>.csv`` each a file or a folder
+    of files; control totals per column of what was written."""
+    return W.control_totals(W.write_bronze(spark, source_dir, warehouse_root(spark), loaded_at, "csv"))
+
+
 def load_silver(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                 loaded_at: dt.datetime = LOADED_AT, fmt: str = "parquet") -> DataFrame:
     """Load the raw layer from ``source_dir``, then rebuild the cleansed

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,21 +97,42 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # Decimals are read with more places than they may have, to see those that don't fit.
+    wide = T.StructType([
+        T.StructField(f.name, T.DecimalType(38, 10) if isinstance(f.dataType, T.DecimalType) else f.dataType)
+        for f in schema.fields])
+    df = (spark.read.schema(wide)
+          .options(header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST", columnPruning=False,
+                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1,
+                   dateFormat="yyyy-MM-dd", enableDateTimeParsingFallback=False, enforceSchema=True)
+          .csv(path))
+
+    def fitting(f: T.StructField) -> Column:
+        value = F.col(f.name)
+        if not isinstance(f.dataType, T.DecimalType):
+            return value
+        fits = value.isNull() | (value == value.try_cast(f.dataType))
+        problem = F.concat(F.lit(f"{f.name} doesn't fit {f.dataType.simpleString()}: "), value.cast("string"))
+        return F.when(F.coalesce(fits, F.lit(False)), value.try_cast(f.dataType)).otherwise(
+            F.raise_error(problem)).alias(f.name)
+
+    return df.select(*[fitting(f) for f in schema.fields])
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType,
               fmt: str = "parquet") -> DataFrame:
-    """Typed scan of one feed.
-
-    ``fmt='csv'`` reads comma-separated text from row 2: padding is kept,
-    an empty field is NULL, quotes are ordinary characters and a malformed
-    row fails the read (FAILFAST) instead of silently becoming NULLs.
+    """Typed scan of one feed, a file or a folder of files.
+
+    ``fmt='csv'`` reads comma-separated text from row 2 and binds fields by
+    position.  Text may be quoted, and quoted text may hold commas, doubled
+    quotes and line breaks; padding is kept and an empty field is NULL.  A line
+    with too few or too many fields, or a value that doesn't fit its type, fails
+    the read.  As text may run over lines, each file is read by one task: deliver
+    large feeds as many files.
     """
     if fmt == "csv":
-        return (spark.read.schema(schema)
-                .options(header=True, quote="", escape="", mode="FAILFAST",
-                         ignoreLeadingWhiteSpace=False,
-                         ignoreTrailingWhiteSpace=False,
-                         dateFormat="yyyy-MM-dd", enforceSchema=True)
-                .csv(path))
+        return _read_csv(spark, path, schema)
     if fmt == "parquet":
         return conform(spark.read.parquet(path), schema)
     raise ValueError(f"unknown feed format {fmt!r}")

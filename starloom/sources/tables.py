@@ -77,9 +77,9 @@ def _read(spark: SparkSession, root: str, layer: str, name: str, version: Row,
     return spark.read.schema(_schema(version)).parquet(*[f"{table_path(root, layer, name)}/{f}" for f in folders])
 
 
-def _written(df: DataFrame, root: str, layer: str, name: str, part: Column | None,
-             kept: Sequence[str] = ()) -> Row:
-    """Write ``df`` and log it, with the ``kept`` folders, as the newest version."""
+def _stage(df: DataFrame, root: str, layer: str, name: str, part: Column | None,
+           kept: Sequence[str] = ()) -> Row:
+    """Write the files of a version, to which the ``kept`` folders belong too."""
     spark, run = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     table = table_path(root, layer, name)
     path, folders = f"{table}/data/{run}", [f"data/{run}"]
@@ -93,9 +93,30 @@ def _written(df: DataFrame, root: str, layer: str, name: str, part: Column | Non
         if not folders:
             df.limit(0).write.parquet(f"{path}-empty")
             folders = [f"data/{run}-empty"]
-    log = spark.createDataFrame([(df.schema.json(), time.time_ns(), folders)], _LOG.rsplit(",", 1)[0])
-    log.coalesce(1).write.parquet(f"{table}/versions/run={run}")
-    return Row(layout=df.schema.json(), folders=folders)
+    return Row(layout=df.schema.json(), folders=folders, run=run)
+
+
+def _log(spark: SparkSession, root: str, layer: str, name: str, version: Row) -> Row:
+    """Make a staged version the newest."""
+    log = spark.createDataFrame([(version["layout"], time.time_ns(), version["folders"])], _LOG.rsplit(",", 1)[0])
+    log.coalesce(1).write.parquet(f"{table_path(root, layer, name)}/versions/run={version['run']}")
+    return version
+
+
+def _written(df: DataFrame, root: str, layer: str, name: str, part: Column | None,
+             kept: Sequence[str] = ()) -> Row:
+    return _log(df.sparkSession, root, layer, name, _stage(df, root, layer, name, part, kept))
+
+
+def refresh_together(tables: dict[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
+    """As ``full_refresh`` for several tables: none changes before all their files are complete."""
+    staged = {name: _stage(df, root, layer, name, None) for name, df in tables.items()}
+    out = {}
+    for name, version in staged.items():
+        spark = tables[name].sparkSession
+        _register(spark, layer, name, root, _log(spark, root, layer, name, version))
+        out[name] = _read(spark, root, layer, name, version)
+    return out
 
 
 def write_version(df: DataFrame, root: str, layer: str, name: str) -> None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
+from starloom.plans import warehouse as W
 from starloom.sources.feeds import FEED_SCHEMAS, read_feed
 
 
@@ -44,3 +46,47 @@ def test_malformed_field_fails(spark, scratch_dir, text):
     path = write(scratch_dir, text)
     with pytest.raises(Exception):
         read_feed(spark, path, schema, "csv").collect()
+
+
+def test_quoted_text_survives(spark, scratch_dir):
+    """Commas, quotes and line breaks in quoted text; quoted empty text is NULL."""
+    path = write(scratch_dir, 'cid,cntry\n"CU,1"," ""US"" "\nCU2,"two\nlines"\n"",5" pipe\n')
+    rows = [tuple(r) for r in read_feed(spark, path, FEED_SCHEMAS["erp_loc_a101"], "csv").collect()]
+    assert rows == [("CU,1", ' "US" '), ("CU2", "two\nlines"), (None, '5" pipe')]
+
+
+@pytest.mark.parametrize("line", [
+    "CU1,1990-02-03", "CU1,1990-02-03,F,", "CU1,1990-02-30,F", "CU1,1990-2-3,F", "CU1,1990-02-03 ,F"])
+def test_any_malformed_line_fails_the_load(spark, scratch_dir, data_dir, line):
+    """Nothing is written, even if only one table is affected (lines made up)."""
+    source, root = f"{scratch_dir}/feeds", f"{scratch_dir}/wh"
+    for name, schema in FEED_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.option("header", True).csv(f"{source}/{name}.csv")
+    with open(f"{source}/erp_cust_az12.csv/late.csv", "w", encoding="utf-8") as fh:
+        fh.write(f"cid,bdate,gen\nCU0,1980-01-01,M\n{line}\n")
+    with pytest.raises(Exception):
+        W.write_bronze(spark, source, root, fmt="csv")
+    assert not os.path.exists(root)
+
+
+@pytest.mark.parametrize("cost,fits", [("12.50", True), ("12.500", True), ("12.345", False), ("123456789.00", False)])
+def test_decimals_must_fit(spark, scratch_dir, cost, fits):
+    path = write(scratch_dir, f"id,key,name,cost,line,start,end\n1,K,N,{cost},M,,\n")
+    df = read_feed(spark, path, FEED_SCHEMAS["crm_prd_info"], "csv")
+    if fits:
+        assert df.first()["prd_cost"] == Decimal("12.50")
+    else:
+        with pytest.raises(Exception):
+            df.collect()
+
+
+def test_control_totals(spark):
+    """Hand-derived from made-up rows."""
+    df = spark.createDataFrame(
+        [("CUé", dt.date(1970, 1, 11), None), ("CU22", dt.date(1969, 12, 31), "")], FEED_SCHEMAS["erp_cust_az12"])
+    prices = spark.createDataFrame([(2, Decimal("1.25")), (None, Decimal("-3.00")), (5, None)], "n int, p decimal(10,2)")
+    found = [tuple(r) for r in W.control_totals({"people": df, "prices": prices, "none": prices.limit(0)}).collect()]
+    assert found == [
+        ("people", "cid", 2, 2, 7), ("people", "bdate", 2, 2, 9), ("people", "gen", 2, 1, 0),
+        ("prices", "n", 3, 2, 7), ("prices", "p", 3, 2, Decimal("-1.75")),
+        ("none", "n", 0, 0, 0), ("none", "p", 0, 0, 0)]
