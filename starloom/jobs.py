@@ -15,10 +15,12 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.cleanse import close_versions
 from starloom.plans import analytics as A
 from starloom.plans import approx as AP
+from starloom.plans import comparisons as CO
 from starloom.plans import customers as CU
 from starloom.plans import forecast as FC
 from starloom.plans import products as P
@@ -595,3 +597,40 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_sales_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines, merged from the change feed as a stream."""
     return _streamed(spark, source_dir, DELIVERIES, "sales_changes", CH.stream_sales_changes)
+
+
+# ------------------------------------------------------------ comparisons
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales as first reported and as corrected since."""
+    deliveries = read_feed(spark, feed_path(source_dir, DELIVERIES), DELIVERY_SCHEMA)
+    return CO.sales_restatements(SC.accepted_deliveries(deliveries))
+
+
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly change in sales per category by price, volume, new and lost products."""
+    wh = _wh(spark, source_dir)
+    return CO.sales_change_drivers(wh.fact_sales, wh.dim_products)
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and sales per year in the raw, cleansed and star layers."""
+    wh = _wh(spark, source_dir)
+    lines = S.repair_sales_lines(wh.feeds["crm_sales_details"].withColumn("raw_sales", F.col("sls_sales")))
+    return CO.reconcile_layers(lines, wh.fact_sales)
+
+
+def category_basket_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each category's orders that also hold each other category."""
+    wh = _wh(spark, source_dir)
+    return CO.category_basket_share(wh.fact_sales, wh.dim_products)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of each customer's attributes with validity ranges."""
+    return CU.customer_history(_wh(spark, source_dir).feeds["crm_cust_info"])
+
+
+def customer_retention_value(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, horizon: int = 36) -> DataFrame:
+    """Value still expected of each customer from the pooled retention curve."""
+    return CU.customer_retention_value(_wh(spark, source_dir, as_of).fact_sales, as_of, horizon)
