@@ -23,6 +23,7 @@ from starloom.plans import approx as AP
 from starloom.plans import comparisons as CO
 from starloom.plans import customers as CU
 from starloom.plans import forecast as FC
+from starloom.plans import predictions as PR
 from starloom.plans import products as P
 from starloom.plans import quality as Q
 from starloom.plans import reports as R
@@ -634,3 +635,19 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_retention_value(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, horizon: int = 36) -> DataFrame:
     """Value still expected of each customer from the pooled retention curve."""
     return CU.customer_retention_value(_wh(spark, source_dir, as_of).fact_sales, as_of, horizon)
+
+
+# ------------------------------------------------------------ predictions
+
+#: Leaves half a year of orders after it to judge the predictions by.
+PREDICTION_DATE = dt.date(2025, 7, 1)
+
+
+def customer_reorder_scores(spark: SparkSession, source_dir: str, as_of: dt.date = PREDICTION_DATE) -> DataFrame:
+    """Chance of each customer to order again within six months from ``as_of``."""
+    return PR.reorder_scores(_wh(spark, source_dir).fact_sales, as_of)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, as_of: dt.date = PREDICTION_DATE, n: int = 5) -> DataFrame:
+    """Products that each customer hasn't bought before ``as_of`` but is likely to."""
+    return PR.recommendations(_wh(spark, source_dir).fact_sales, as_of, n)
