@@ -8,7 +8,7 @@ table cells stand in aligned columns.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,6 +33,14 @@ _TABLE = set("table thead tbody tfoot tr".split())
 _IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title head".split())
 #: Elements nested deeper become siblings, as in browsers.
 _DEEPEST = 512
+#: Elements whose content holds no tags, and those of them whose content is plain text.
+_RAW = set("iframe noembed noframes script style textarea title xmp".split())
+_ESCAPED = {"textarea", "title"}
+_TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>]*))?")
+_TAG_END = re.compile(r"[\s/]*>")
+#: Leading zeros of a numbered character, and numbers beyond all characters.
+_ZEROS, _NO_CHARACTER = re.compile(r"&#0+(?=[0-9])"), re.compile(r"&#[0-9]{8,};?")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
@@ -48,14 +56,72 @@ class _Exact(str):
     """Text whose blanks and line ends count."""
 
 
-class _Tree(HTMLParser):
+def _plain(text: str) -> str:
+    """Text with its character references replaced."""
+    return unescape(_NO_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", _ZEROS.sub("&#", text))) if "&" in text else text
+
+
+def _number(text: str, beyond: int) -> int:
+    """A count given as an attribute: 1 if it is none, ``beyond`` if it is too long to matter."""
+    if not (text.isascii() and text.isdigit()):
+        return 1
+    digits = text.lstrip("0")
+    return int(digits or "0") if len(digits) < 10 else beyond
+
+
+class _Tree:
     """Collects nodes in document order; a node's parts are texts and nodes."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.open = [_Node("", {}, True)]
         self.nodes = list(self.open)
 
+    def read(self, html: str) -> None:
+        """Take a page apart into tags and text, each character once.
+
+        As in browsers, a tag that the page ends in is left out, and so is
+        everything between ``<!``, ``<?`` or a nameless ``</`` and the next ``>``.
+        """
+        at = 0
+        while at < len(html):
+            start = html.find("<", at)
+            tag = _TAG.match(html, start) if start >= 0 else None
+            if tag is None:
+                mark = html[start + 1:start + 2] if start >= 0 else ""
+                if start >= 0 and mark not in ("!", "?", "/"):  # a plain sign
+                    self.handle_data(_plain(html[at:start]) + "<")
+                    at = start + 1
+                    continue
+                self.handle_data(_plain(html[at:start] if start >= 0 else html[at:]))
+                if start < 0:
+                    return
+                comment = html.startswith("<!--", start)
+                end = html.find("-->" if comment else ">", start + 2)
+                if end < 0:
+                    return
+                at = end + (3 if comment else 1)
+                continue
+            if start > at:
+                self.handle_data(_plain(html[at:start]))
+            attrs, at = {}, tag.end()
+            while not (end := _TAG_END.match(html, at)):
+                attribute = _ATTRIBUTE.match(html, at)
+                if not attribute:
+                    return
+                value = attribute[2] or ""
+                attrs.setdefault(attribute[1].lower(), _plain(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+                at = attribute.end()
+            at, name = end.end(), tag[1].lower()
+            if html[start + 1] == "/":
+                self.handle_endtag(name)
+                continue
+            self.handle_starttag(name, attrs)
+            if name in _RAW:
+                close = re.compile(f"</{name}(?=[\\s/>])", re.I).search(html, at)
+                content = html[at:close.start() if close else len(html)]
+                self.handle_data(_plain(content) if name in _ESCAPED else content)
+                at = close.start() if close else len(html)
+
     def _close(self, tags: set, limits: set) -> None:
         """Close the outermost open element among ``tags`` inside the innermost of ``limits``."""
         found = 0
@@ -72,7 +138,7 @@ class _Tree(HTMLParser):
         if self.open[-1].tag == "head":
             self.open.pop()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def handle_starttag(self, tag: str, values: dict[str, str]) -> None:
         if tag not in _IN_HEAD:
             self._end_head()
         if tag in _ENDS:
@@ -84,8 +150,7 @@ class _Tree(HTMLParser):
             if depth:
                 del self.open[depth + 1:]
         if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
-            self.handle_starttag("tr", [])
-        values = {k: v or "" for k, v in attrs}
+            self.handle_starttag("tr", {})
         seen = (self.open[-1].seen and tag not in _UNSEEN and "hidden" not in values
                 and not _HIDDEN.search(values.get("style", "")) and not (tag == "input" or tag == "dialog" and "open" not in values))
         node = _Node(tag, values, seen)
@@ -131,23 +196,30 @@ def _flat(parts: list) -> str:
     return "".join(out).strip("\n").rstrip()
 
 
-def _table(rows: list[list[tuple[str, int]]]) -> str:
-    """Cells in columns as wide as their longest line; a wide cell spans several."""
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Cells in columns as wide as their longest line; a cell may span several columns and rows."""
     widths: dict[int, int] = {}
-    grid = []
-    for row in rows:
-        at, placed = 0, []
-        for text, span in row:
+    grid, taken = [], []  # taken: columns from and to that a cell above reaches down to, and its last row
+    for number, row in enumerate(rows):
+        at, placed, passed, deep = 0, [], 0, []
+        for text, wide, high in row:
+            while passed < len(taken) and taken[passed][0] <= at:
+                if taken[passed][2] >= number:
+                    at = max(at, taken[passed][1])
+                passed += 1
             lines = text.split("\n")
             placed.append((at, lines))
-            if span == 1:
-                widths[at] = max(widths.get(at, 0), *map(len, lines))
-            at += span
+            widths[at] = max(widths.get(at, 0), *map(len, lines)) if wide == 1 else widths.get(at, 0)
+            if high > 1:
+                deep.append((at, at + wide, number + high - 1))
+            at += wide
+        if deep:
+            taken = sorted([t for t in taken if t[2] > number] + deep)
         grid.append(placed)
     starts, last = {}, 0
-    for column in range(max((at for row in grid for at, _ in row), default=0) + 1):
+    for column in sorted(widths):
         starts[column] = last
-        last += widths.get(column, 0) + 2
+        last += widths[column] + 2
     out = []
     for placed in grid:
         for height in range(max((len(lines) for _, lines in placed), default=0)):
@@ -175,8 +247,9 @@ def _rendered(node: _Node) -> list:
         loose = [p for p in node.parts if not isinstance(p, tuple) and not (isinstance(p, _Exact) and not p.strip())]
         return [*loose, ("row", [p[1] for p in node.parts if isinstance(p, tuple)])]
     if node.tag in ("td", "th"):
-        span = node.attrs.get("colspan", "1")
-        return [("cell", (_flat(_loose(node.parts)), min(1000, max(1, int(span))) if span.isascii() and span.isdigit() else 1))]
+        wide, high = (_number(node.attrs.get(side, ""), 1000) for side in ("colspan", "rowspan"))
+        # No rows at all means all that follow.
+        return [("cell", (_flat(_loose(node.parts)), min(1000, max(1, wide)), high or 1 << 30))]
     parts = _loose(node.parts)
     if node.tag == "li":
         text = _flat([min(p, 1) if isinstance(p, int) else p for p in parts])
@@ -193,7 +266,7 @@ def _loose(parts: list) -> list:
     for p in parts:
         if isinstance(p, tuple):
             cells = p[1] if p[0] == "row" else [p[1]]
-            out += [1, "  ".join(text for text, _ in cells), 1]
+            out += [1, "  ".join(text for text, *_ in cells), 1]
         else:
             out.append(p)
     return out
@@ -202,12 +275,10 @@ def _loose(parts: list) -> list:
 def page_text(html: str | None) -> str:
     """Visible text of a page; empty for null.  Broken markup is read as far as it makes sense."""
     tree = _Tree()
-    tree.feed(html or "")
-    tree.close()
+    tree.read(html or "")
     for node in tree.nodes:
         if node.tag in ("ul", "ol", "menu"):
-            start = node.attrs.get("start", "1")
-            number = int(start) if start.isascii() and start.isdigit() else 1
+            number = _number(node.attrs.get("start", ""), 1)
             for item in (p for p in node.parts if isinstance(p, _Node) and p.tag == "li"):
                 item.attrs["mark"] = f"{number}. " if node.tag == "ol" else "- "
                 number += 1

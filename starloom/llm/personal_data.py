@@ -9,6 +9,7 @@ phone numbers without a country code.
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 from functools import cache
 from itertools import product
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import utf8
 
 KINDS = ("email", "ip", "card", "phone")
+# Regular forms.  A mail address is what _MAIL_NAME and _MAIL_HOST find on the two sides of an "@".
+_MAIL_NAME = string.ascii_letters + string.digits + "._%+-"
+_MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Starting at the first digit of a number only keeps long numbers from being tried at each digit.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-_NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+_NEEDS = {"ip": ".", "card": "", "phone": "+"}
 
 # Invented examples: what the field learns from.  [text] is personal data of the kind.
 _EXAMPLES = {
@@ -189,17 +193,35 @@ def _passes_luhn(digits: str) -> bool:
 
 def _holds(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") or "0" for part in found.split(".")]
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
     digits = re.sub("[^0-9]", "", found)
     if kind == "card":
         return 12 <= len(digits) <= 19 and _passes_luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return 9 <= len(digits) <= 15
+
+
+def mail_spans(text: str) -> list[tuple[int, int]]:
+    """Mail addresses from left to right, in time that grows with the text."""
+    out, free = [], 0  # from where on a name may begin
+    at = text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_MAIL_NAME))
+        host = _MAIL_HOST.match(text, at + 1) if start < at else None
+        if host:
+            out.append((start, host.end()))
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+    return out
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all regular forms, in order."""
-    return sorted((m.start(), number, m.end()) for number, kind in enumerate(KINDS) if _NEEDS[kind] in text
-                  for m in _PATTERNS[kind].finditer(text) if _holds(kind, m.group()))
+    found = [(start, KINDS.index("email"), end) for start, end in mail_spans(text)]
+    for kind, pattern in _PATTERNS.items():
+        if _NEEDS[kind] in text:
+            found += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text) if _holds(kind, m.group())]
+    return sorted(found)
 
 
 def _regions(text: str) -> list[tuple[int, int]]:
