@@ -86,10 +86,8 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from nine tenths of them."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    model = language_model.train(docs.where(~_held_out(10, 0)).select(utf8("text").alias("text")))
-    return language_model.score(docs, model).select(
-        "doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return language_model.score(docs, ~_held_out(10, 0)).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
