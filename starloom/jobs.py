@@ -23,6 +23,7 @@ from starloom.plans import approx as AP
 from starloom.plans import comparisons as CO
 from starloom.plans import customers as CU
 from starloom.plans import forecast as FC
+from starloom.plans import orders as OR
 from starloom.plans import predictions as PR
 from starloom.plans import products as P
 from starloom.plans import quality as Q
@@ -637,6 +638,22 @@ def customer_retention_value(spark: SparkSession, source_dir: str, as_of: dt.dat
     return CU.customer_retention_value(_wh(spark, source_dir, as_of).fact_sales, as_of, horizon)
 
 
+def daily_order_backlog(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Order lines waiting to be shipped, and overdue ones, at the end of each day."""
+    return OR.daily_order_backlog(_wh(spark, source_dir, as_of).sales, as_of)
+
+
+def gross_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly margin per category at the cost valid when each sale was made."""
+    wh = _wh(spark, source_dir)
+    return OR.gross_margin_by_category(wh.sales, wh.products, wh.categories)
+
+
+def customer_month_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Orders, sales, recency and segment to date of every customer at each month's end."""
+    return OR.customer_month_snapshot(_wh(spark, source_dir, as_of).fact_sales, as_of)
+
+
 # ------------------------------------------------------------ predictions
 
 #: Leaves half a year of orders after it to judge the predictions by.
