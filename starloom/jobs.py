@@ -23,6 +23,7 @@ from starloom.plans import approx as AP
 from starloom.plans import comparisons as CO
 from starloom.plans import customers as CU
 from starloom.plans import forecast as FC
+from starloom.plans import key_store as KS
 from starloom.plans import orders as OR
 from starloom.plans import predictions as PR
 from starloom.plans import products as P
@@ -638,6 +639,12 @@ def customer_retention_value(spark: SparkSession, source_dir: str, as_of: dt.dat
     return CU.customer_retention_value(_wh(spark, source_dir, as_of).fact_sales, as_of, horizon)
 
 
+def keep_dimension_keys(spark: SparkSession, source_dir: str, load_date: dt.date = AS_OF) -> DataFrame:
+    """Give new customers and products lasting keys; all keys given by this and earlier loads."""
+    feeds = _wh(spark, source_dir).feeds
+    return KS.keep_dimension_keys(feeds["crm_cust_info"], feeds["crm_prd_info"], warehouse_root(spark), load_date)
+
+
 def daily_order_backlog(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Order lines waiting to be shipped, and overdue ones, at the end of each day."""
     return OR.daily_order_backlog(_wh(spark, source_dir, as_of).sales, as_of)
