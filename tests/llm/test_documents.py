@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -142,6 +143,15 @@ def test_items_without_words_in_a_block(spark, monkeypatch):
     assert {r["doc_id"]: r["items"] for r in phrase_index.find_phrases(index, items).collect()} == {1: ["7"], 2: []}
 
 
+def test_index_is_stored_segment_by_segment(spark):
+    text = "lorem ipsum dolor " * (phrase_index.SEGMENT_BYTES // 18 + 1)
+    docs = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string").coalesce(1)
+    index = phrase_index.build_index(docs)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 3 and max(groups) == 1
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red big old house"), (2, "red x x x x x house")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red house")], "item_id long, text string")
