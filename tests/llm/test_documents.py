@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup, mixing, phrase_index, simhash, substring_dedup
+from starloom.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, source string, row string, id int"
 
@@ -152,6 +153,13 @@ def test_index_is_stored_segment_by_segment(spark):
     assert sum(groups) == 3 and max(groups) == 1
 
 
+def test_stored_tables_have_small_row_groups(spark):
+    noise = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"-{i}")), 256) for i in range(32)])
+    table = stored(spark.range(0, 20_000, 1, 1).select(noise.alias("text")))
+    assert table.count() == 20_000
+    assert pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata.num_row_groups > 1
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red big old house"), (2, "red x x x x x house")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red house")], "item_id long, text string")
