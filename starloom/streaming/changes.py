@@ -64,13 +64,19 @@ def current_lines(changes: DataFrame) -> DataFrame:
     return changes.where(~F.coalesce("dlv_deleted", F.lit(False))).select(*KEYS, *VALUES)
 
 
-def stream_sales_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge everything available of the change feed; return the current lines."""
+def merge_available(spark: SparkSession, source: str, root: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge everything available of the change feed; return the stored table."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     run_to_end(start_sales_changes(reader.parquet(source), root, checkpoint))
     if not has_table(spark, root, LAYER, TABLE):  # nothing was delivered yet
         merge_changes(spark.createDataFrame([], DELIVERY_SCHEMA), root)
-    return current_lines(order_line_changes(spark, root))
+    return order_line_changes(spark, root)
+
+
+def stream_sales_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge everything available of the change feed; return the current lines."""
+    return current_lines(merge_available(spark, source, root, checkpoint, max_files_per_trigger))

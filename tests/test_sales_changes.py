@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starloom import jobs
 from starloom.plans import screening as SC
 from starloom.plans import warehouse as W
+from starloom.session import warehouse_root
 from starloom.sources.feeds import DELIVERIES, DELIVERY_SCHEMA, FEED_SCHEMAS, feed_path, read_feed
-from starloom.sources.tables import full_refresh, read_table, replace_parts
+from starloom.sources.tables import drop_name, full_refresh, read_table, replace_parts
 from starloom.streaming import changes as CH
 from tests.compare import normalize
 
@@ -198,3 +199,15 @@ def test_incremental_refresh_job(spark, data_dir):
     assert sum(v[1] for v in found.values()) == after != fact.count()
     again = {r["month"]: tuple(r)[1:] for r in jobs.refresh_incremental(spark, folder).collect()}
     assert again == found
+
+
+def test_changes_apply_in_a_session_that_merged_nothing(spark, data_dir):
+    """A catalog may end with its session, while the merged table and the stream's progress stay."""
+    folder = f"{data_dir}/odd"
+    jobs.load_silver(spark, folder)
+    lines = jobs.stream_sales_changes(spark, folder)
+    drop_name(spark, "changes.order_lines", "none")
+    jobs.apply_sales_changes(spark, folder)
+    sales = read_table(spark, warehouse_root(spark), "silver", "crm_sales_details")
+    changed = lines.select("sls_ord_num").distinct()
+    assert sales.join(changed, "sls_ord_num", "left_semi").count() == lines.count() > 0
