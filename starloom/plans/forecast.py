@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.analytics import monthly_totals
+from starloom.session import checkpoint_dir
 
 SEASON_COLUMNS = [f"_m{i}" for i in range(2, 13)]
 
@@ -56,4 +57,6 @@ def forecast_months(history: DataFrame, horizon: int = 12) -> DataFrame:
 
 def monthly_sales_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
     """Total monthly sales forecast for the next ``horizon`` months."""
-    return forecast_months(monthly_totals(fact), horizon)
+    checkpoint_dir(fact.sparkSession)
+    # Fitting reads the history many times; the fact is read once.
+    return forecast_months(monthly_totals(fact).checkpoint(), horizon)
