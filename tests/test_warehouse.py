@@ -187,7 +187,7 @@ def test_csv_load_equals_parquet_load(spark, data_dir, scratch_dir):
     source, root = os.path.join(scratch_dir, "csv"), os.path.join(scratch_dir, "wh")
     for n in FEED_NAMES:
         df = read_feed(spark, f"{data_dir}/sf0.001/{n}.parquet", FEED_SCHEMAS[n])
-        df.write.options(header=True, quote="", ignoreLeadingWhiteSpace=False,
+        df.write.options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
                          ignoreTrailingWhiteSpace=False).csv(f"{source}/{n}.csv")
     a = W.refresh_warehouse(spark, source, root, AS_OF, LOADED, materialize=True, fmt="csv")
     b = W.refresh_warehouse(spark, f"{data_dir}/sf0.001", root, AS_OF, LOADED, materialize=True)
