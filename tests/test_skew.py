@@ -70,3 +70,8 @@ def test_pairs_with_a_giant_order(spark):
                 if x < y:
                     expected[(x, y)] = expected.get((x, y), 0) + 1
     assert got == {k: v for k, v in expected.items() if v >= 5}
+
+
+def test_one_task_takes_at_most_half_a_million_rows_of_a_key(spark):
+    hot = J.hot_keys(spark.range(1_200_000).selectExpr("1000007 AS customer"), "customer")
+    assert [tuple(r) for r in hot.collect()] == [(1000007, 3)]
