@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import columns as C
 from starloom.operators import cleanse as X
+from starloom.operators import joins as J
 from starloom.sources.feeds import FEED_SCHEMAS, feed_contract
 
 
@@ -252,15 +253,17 @@ def product_version_checks(raw_products: DataFrame) -> DataFrame:
                          | (F.col("tied_starts") > 0))
 
 
-def orphan_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def orphan_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                 broadcast_bytes: int = J.BROADCAST_MAX_BYTES, rows_per_task: int = J.ROWS_PER_TASK) -> DataFrame:
     """Cleansed lines that find no current product or no customer."""
     pkeys = (products.select(C.norm_key("product_number").alias("_pk")).distinct()
              .withColumn("_has_p", F.lit(True)))
     ckeys = (customers.select(F.col("customer_id").alias("_cid")).distinct()
              .withColumn("_has_c", F.lit(True)))
-    s = sales.withColumn("_pk", C.norm_key("sls_prd_key"))
-    j = (s.join(pkeys, "_pk", "left")
-         .join(ckeys, s["sls_cust_id"] == ckeys["_cid"], "left"))
+    lines = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt"]
+    s = sales.select(*lines, C.norm_key("sls_prd_key").alias("_lk"))
+    j = J.dimension_join(s, pkeys, "_lk", "_pk", lines, s, broadcast_bytes, rows_per_task)
+    j = J.dimension_join(j, ckeys, "sls_cust_id", "_cid", lines, s, broadcast_bytes, rows_per_task)
     missing_p = F.col("_has_p").isNull()
     missing_c = F.col("_has_c").isNull()
     return (j.where(missing_p | missing_c)

@@ -75,3 +75,23 @@ def test_pairs_with_a_giant_order(spark):
 def test_one_task_takes_at_most_half_a_million_rows_of_a_key(spark):
     hot = J.hot_keys(spark.range(1_200_000).selectExpr("1000007 AS customer"), "customer")
     assert [tuple(r) for r in hot.collect()] == [(1000007, 3)]
+
+
+def test_orphan_sales_spread_hot_customers(spark):
+    from starloom.plans.quality import orphan_sales
+    # Made-up lines: customer 7 holds half of them, some have no customer, some an unknown product or customer.
+    sales = spark.range(400).selectExpr(
+        "concat('SO', id) AS sls_ord_num", "IF(id % 10 = 3, 'XX-9', 'ab-1 ') AS sls_prd_key",
+        "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 = 0 THEN NULL ELSE id % 4 END AS sls_cust_id",
+        "DATE '2024-01-01' AS sls_order_dt")
+    products = spark.createDataFrame([("AB-1",), ("AB-1",)], "product_number string")
+    customers = spark.createDataFrame([(7,), (7,), (1,), (None,)], "customer_id long")
+    found = orphan_sales(sales, products, customers, broadcast_bytes=0, rows_per_task=20)
+    assert "_salt_l" in plan_text(found)
+    expected = []
+    for n in range(400):
+        customer = 7 if n % 2 == 0 else None if n % 5 == 0 else n % 4
+        if n % 10 == 3 or customer not in (7, 1):
+            expected.append((f"SO{n}", n % 10 == 3, customer not in (7, 1)))
+    assert sorted(tuple(r) for r in found.select(
+        "order_number", "missing_product", "missing_customer").collect()) == sorted(expected)
